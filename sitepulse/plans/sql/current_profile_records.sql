@@ -4,7 +4,7 @@ WITH writes AS (
   UNION ALL
   SELECT row_key, family, qualifier, value, op, 1, seq FROM cell_mutations
 ), last AS (
-  SELECT row_key, family, qualifier, arg_max(value, (phase, pos)) AS value, arg_max(op, (phase, pos)) AS op
+  SELECT row_key, family, qualifier, arg_max_null(value, (phase, pos)) AS value, arg_max(op, (phase, pos)) AS op
   FROM writes GROUP BY row_key, family, qualifier
 )
 SELECT row_key,
