@@ -93,34 +93,33 @@ def classify_messages(messages: DataFrame, tz: str = "UTC") -> DataFrame:
     (the outcome name) and the event columns of :data:`EVENT_COLUMNS`, which
     are null unless valid (``type_id`` is also kept for drops with an integer
     ``type_id``).  ``day`` is the calendar day of ``event_ms`` in ``tz``.
+
+    The parse and every value extracted from it are computed once, as
+    columns, so the rules below compare plain attributes: Catalyst does not
+    inline an expensive expression that is referenced more than once.
     """
     j = F.col("_j")
     k = {f: F.col(f"_k_{f}") for f in EVENT_FIELDS}
-    v = {f: j[f] for f in EVENT_FIELDS}
+    tid, ts_val = F.col("_tid"), F.col("_ts")
 
-    unparsable = j.isNull() | j[_CORRUPT].isNotNull()
+    unparsable = F.col("_unparsable")
     type_missing = _is_null_value(k["type_id"])
     type_int = _is_integer(k["type_id"])
-    tid = F.try_variant_get(v["type_id"], "$", "bigint")
     in_range = tid.between(0, 3)
+    ts_ok = _is_integer(k["timestamp"]) & ts_val.between(MIN_EPOCH_MS, MAX_EPOCH_MS)
 
-    ts_int = _is_integer(k["timestamp"])
-    ts_val = F.try_variant_get(v["timestamp"], "$", "bigint")
-    ts_ok = ts_int & ts_val.between(MIN_EPOCH_MS, MAX_EPOCH_MS)
-
-    def required(t: int) -> list[str]:
-        return {0: ["timestamp", "user_id"], 1: ["timestamp"],
-                2: ["timestamp", "article_id"], 3: ["search_content"]}[t]
+    required = {0: ["timestamp", "user_id"], 1: ["timestamp"],
+                2: ["timestamp", "article_id"], 3: ["search_content"]}
 
     def any_missing(t: int) -> Column:
         cond = F.lit(False)
-        for f in required(t):
+        for f in required[t]:
             cond = cond | _is_null_value(k[f])
         return cond
 
     def any_bad(t: int) -> Column:
         cond = F.lit(False)
-        for f in required(t):
+        for f in required[t]:
             cond = cond | ~_is_scalar(k[f])
             if f == "timestamp":
                 cond = cond | ~ts_ok
@@ -141,21 +140,27 @@ def classify_messages(messages: DataFrame, tz: str = "UTC") -> DataFrame:
         .when(bad, F.lit(BAD_FIELD))
         .otherwise(F.lit(VALID))
     )
-    status = (F.when(F.col("reason") == VALID, F.lit("valid"))
-              .when(F.col("reason") == DROPPED, F.lit("dropped"))
+    r = F.col("reason")
+    is_valid = r == VALID
+    status = (F.when(is_valid, F.lit("valid"))
+              .when(r == DROPPED, F.lit("dropped"))
               .otherwise(F.lit("rejected")))
-    is_valid = F.col("reason") == VALID
-    kept_type = F.when(is_valid | ((F.col("reason") == DROPPED) & type_int & tid.between(-(2**31), 2**31 - 1)),
+    kept_type = F.when(is_valid | ((r == DROPPED) & type_int & tid.between(-(2**31), 2**31 - 1)),
                        tid.cast("int"))
 
     def text_if(field: str, t: int) -> Column:
-        return F.when(is_valid & (tid == t), F.try_variant_get(v[field], "$", "string"))
+        return F.when(is_valid & (tid == t), F.try_variant_get(j[field], "$", "string"))
 
     event_ms = F.when(is_valid & ts_ok, ts_val)
     parsed = (
         messages
         .withColumn("_j", parse_json_fields(F.col("value")))
-        .withColumns({f"_k_{f}": _kind(v[f]) for f in EVENT_FIELDS})
+        .withColumns({f"_k_{f}": _kind(j[f]) for f in EVENT_FIELDS})
+        .withColumns({
+            "_unparsable": j.isNull() | j[_CORRUPT].isNotNull(),
+            "_tid": F.try_variant_get(j["type_id"], "$", "bigint"),
+            "_ts": F.try_variant_get(j["timestamp"], "$", "bigint"),
+        })
         .withColumn("reason", reason)
         .withColumns({
             "status": status,
@@ -167,7 +172,7 @@ def classify_messages(messages: DataFrame, tz: str = "UTC") -> DataFrame:
         })
         .withColumn("day", F.when(F.col("event_ms").isNotNull(), epoch_ms_to_day(F.col("event_ms"), tz)))
     )
-    return parsed.drop("_j", *[f"_k_{f}" for f in EVENT_FIELDS])
+    return parsed.drop("_j", "_unparsable", "_tid", "_ts", *[f"_k_{f}" for f in EVENT_FIELDS])
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
@@ -191,14 +196,16 @@ def parse_events(messages: DataFrame) -> DataFrame:
     return distinct_records(parsed)
 
 
-def valid_events(messages: DataFrame, tz: str = "UTC", extra: list[str] | None = None,
-                 distinct: bool = True) -> DataFrame:
-    """Valid events, one row per record (``distinct=False`` skips the
-    de-duplication for consumers that are insensitive to copies, such as
-    distinct-user counts)."""
-    cols = [*RECORD_KEY, *(extra or []), *EVENT_COLUMNS]
-    events = classify_messages(messages, tz).where(F.col("reason") == VALID).select(*cols)
-    return distinct_records(events) if distinct else events
+def valid_events(messages: DataFrame, tz: str = "UTC", extra: list[str] | None = None) -> DataFrame:
+    """Valid events, one row per record.
+
+    Records are de-duplicated before the validity filter on purpose: a filter
+    on a de-duplicated column cannot be pushed below the aggregate, so the
+    JSON parse runs once per row instead of once per reference in the rules.
+    """
+    cols = [*RECORD_KEY, *(extra or []), "reason", *EVENT_COLUMNS]
+    records = distinct_records(classify_messages(messages, tz).select(*cols))
+    return records.where(F.col("reason") == VALID).drop("reason")
 
 
 def clean_events(messages: DataFrame) -> DataFrame:
@@ -213,10 +220,8 @@ def events_of_type(messages: DataFrame, n: int = 2) -> DataFrame:
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Rejected records, once each, with their text and the first failing rule."""
-    rejected = (classify_messages(messages)
-                .where(F.col("status") == "rejected")
-                .select(*RECORD_KEY, "value", "reason"))
-    return distinct_records(rejected)
+    records = distinct_records(classify_messages(messages).select(*RECORD_KEY, "status", "value", "reason"))
+    return records.where(F.col("status") == "rejected").drop("status")
 
 
 def reject_counts_by_reason(messages: DataFrame) -> DataFrame:
@@ -242,9 +247,10 @@ def project_json_fields(messages: DataFrame,
     schema = ", ".join(f"`{f.replace('`', '``')}` string" for f in names) + f", {_CORRUPT} string"
     j = F.from_json(F.col("value"), schema, JSON_OPTIONS)
     parsed = messages.select(*RECORD_KEY, j.alias("_j"))
-    ok = parsed.where(F.col("_j").isNotNull() & F.col("_j")[_CORRUPT].isNull())
     line = F.concat_ws(",", *[F.coalesce(F.col("_j")[f], F.lit("null")) for f in fields])
-    return distinct_records(ok.select(*RECORD_KEY, line.alias("line")))
+    is_object = F.col("_j").isNotNull() & F.col("_j")[_CORRUPT].isNull()
+    records = distinct_records(parsed.select(*RECORD_KEY, F.when(is_object, line).alias("line")))
+    return records.where(F.col("line").isNotNull())
 
 
 def encode_events(events: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Jobs over the site message stream table (batch form).
 
 Each job reads ``site_messages`` under ``base``, validates it and aggregates.
-Counts of records are taken once per record identity; distinct-user counts
-skip that de-duplication, as copies cannot change them.
+Every job works on one row per record identity (replayed copies removed).
 """
 
 from __future__ import annotations
@@ -13,11 +12,11 @@ from pyspark.sql import functions as F
 from sitepulse.operators import events as ev
 from sitepulse.operators import leaderboards as lb
 from sitepulse.operators import metrics as m
-from sitepulse.sources.tables import SITE_MESSAGES, read_table
+from sitepulse.sources.tables import SITE_MESSAGES, read_table, spread_if_undersplit
 
 
 def _messages(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, SITE_MESSAGES)
+    return spread_if_undersplit(read_table(spark, base, SITE_MESSAGES), ev.RECORD_KEY)
 
 
 def _valid(spark: SparkSession, base: str, tz: str = "UTC", **kw) -> DataFrame:
@@ -64,15 +63,15 @@ def daily_visits(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
 
 
 def daily_visitors(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
-    return m.daily_visitors(_valid(spark, base, tz, distinct=False))
+    return m.daily_visitors(_valid(spark, base, tz))
 
 
 def daily_visitors_per_batch(spark: SparkSession, base: str) -> DataFrame:
-    return m.daily_visitors_per_batch(_valid(spark, base, extra=["kafka_ts"], distinct=False))
+    return m.daily_visitors_per_batch(_valid(spark, base, extra=["kafka_ts"]))
 
 
 def approx_daily_visitors(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    return m.approx_daily_visitors(_valid(spark, base, distinct=False), rsd)
+    return m.approx_daily_visitors(_valid(spark, base), rsd)
 
 
 def daily_registrations(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
@@ -101,7 +100,7 @@ def total_visits(spark: SparkSession, base: str) -> DataFrame:
 
 def total_visitor_days(spark: SparkSession, base: str, mode: str = "exact") -> DataFrame:
     extra = ["kafka_ts"] if mode == "per_batch" else None
-    return m.total_visitor_days(_valid(spark, base, extra=extra, distinct=False), mode)
+    return m.total_visitor_days(_valid(spark, base, extra=extra), mode)
 
 
 def total_registrations(spark: SparkSession, base: str) -> DataFrame:

@@ -48,3 +48,21 @@ def stream_table(spark: SparkSession, base: str, name: str, schema: StructType |
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(_stream_glob(path))
+
+
+def spread_if_undersplit(df: DataFrame, keys: list[str] | None = None,
+                         min_partitions: int | None = None) -> DataFrame:
+    """Hash the rows over ``min_partitions`` tasks when the scan has fewer.
+
+    For CPU-heavy per-row work (JSON parsing) over a table stored as a few
+    large row groups.  A large table already splits into far more partitions
+    than the cluster has cores, so this adds no shuffle there; the check only
+    plans the scan, it runs no job.  Hashing on ``keys`` (rather than
+    round-robin, which sorts rows to stay deterministic on retry) also
+    satisfies a later aggregation on the same keys, which then needs no
+    shuffle of its own.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)
