@@ -9,7 +9,9 @@ Design:
   :func:`sitepulse.operators.events.classify_messages`.
 * Replayed records are removed with ``dropDuplicatesWithinWatermark`` on the
   record key; copies carry their record's arrival time, so the state only
-  needs to live for ``dedup_delay`` of arrival time, not forever.
+  needs to live for ``dedup_delay`` of arrival time, not forever.  Records
+  are hashed by key before parsing, which is the shuffle the de-duplication
+  needs anyway.
 * Each micro-batch writes three delta tables to ``<out>/<name>/batch_id=<n>``
   in overwrite mode, so a replayed batch replaces its own output:
 
@@ -187,8 +189,17 @@ def make_batch_writer(spark: SparkSession, cfg: SiteStreamConfig):
 
 
 def validated_stream(messages: DataFrame, dedup_delay: str = "1 day", tz: str = "UTC") -> DataFrame:
-    """Classified records, each record key once (copies within the delay)."""
-    classified = ev.classify_messages(messages, tz).select(
+    """Classified records, each record key once (copies within the delay).
+
+    Records are hash-partitioned by their key before parsing: the
+    de-duplication state needs exactly that partitioning, so the shuffle is
+    one the query makes anyway, and the JSON parse then runs spread over all
+    state partitions instead of in the source's tasks.
+    """
+    spark = messages.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = messages.repartition(partitions, *ev.RECORD_KEY)
+    classified = ev.classify_messages(keyed, tz).select(
         *ev.RECORD_KEY, "kafka_ts", "status", "reason",
         F.when(F.col("status") == "rejected", F.col("value")).alias("value"),
         *ev.EVENT_COLUMNS)
