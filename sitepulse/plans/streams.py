@@ -108,18 +108,18 @@ def word_counts_append(spark: SparkSession, base: str, run_dir: str | None = Non
     """The word count table after appending every batch's counts."""
     out = _run_dir(spark, "word-counts-append", run_dir)
     stored = read_table(spark, base, WORDCOUNT_ROWS)
-    run_available(ts.word_table_stream(_text_lines(spark, base), stored, f"{out}/table",
+    run_available(ts.word_table_stream(_text_lines(spark, base), f"{out}/log",
                                        f"{out}/_checkpoint", AVAILABLE_NOW, "append"))
-    return ts.read_word_table(spark, f"{out}/table", stored)
+    return ts.read_word_table(spark, f"{out}/log", stored, "append")
 
 
 def word_totals_upsert(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """The word count table after upserting running totals every batch."""
     out = _run_dir(spark, "word-totals-upsert", run_dir)
     stored = read_table(spark, base, WORDCOUNT_ROWS)
-    run_available(ts.word_table_stream(_text_lines(spark, base), stored, f"{out}/table",
+    run_available(ts.word_table_stream(_text_lines(spark, base), f"{out}/log",
                                        f"{out}/_checkpoint", AVAILABLE_NOW, "upsert"))
-    return ts.read_word_table(spark, f"{out}/table", stored)
+    return ts.read_word_table(spark, f"{out}/log", stored, "upsert")
 
 
 def blacklist_filter_stream(spark: SparkSession, base: str, sep: str = ",",

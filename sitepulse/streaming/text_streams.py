@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from sitepulse.functions.dates import batch_start
 from sitepulse.functions.text import decode_body, split_tokens
@@ -80,57 +81,39 @@ def read_running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     return (updates.groupBy("word").agg(F.max_by("total", "batch_id").cast("bigint").alias("total")))
 
 
-def word_table_stream(lines: DataFrame, stored: DataFrame, out_dir: str, checkpoint: str,
-                      trigger: dict, mode: str) -> StreamingQuery:
-    """Keep a word count table current after every micro-batch.
+def word_table_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict,
+                      mode: str) -> StreamingQuery:
+    """Keep the changes to a word count table after every micro-batch.
 
-    ``mode="append"`` adds one row per (batch, word) of the micro-batch;
-    ``mode="upsert"`` overwrites stored counts with the running totals of the
-    words the micro-batch changed and inserts new words.  Table versions go to
-    ``<out>/version=<batch_id>``, each built from the previous version, so a
-    replayed micro-batch rebuilds the same version.
+    ``mode="append"`` logs the (batch_start, word) counts of the micro-batch;
+    ``mode="upsert"`` logs the new running totals of the words the
+    micro-batch changed (state kept in the checkpoint).  Each micro-batch
+    writes only its own rows, to ``<out>/batch_id=<n>`` in overwrite mode, so
+    the cost of a batch does not grow with the table and a replayed batch
+    rewrites the same rows.  :func:`read_word_table` applies the log to the
+    stored table.
     """
-    spark = lines.sparkSession
     if mode == "append":
-        source = lines
-    elif mode == "upsert":
-        source = (lines.select(F.explode(split_tokens(F.col("value"))).alias("word"))
-                  .groupBy("word").agg(F.count(F.lit(1)).alias("total")))
-    else:
-        raise ValueError("mode must be 'append' or 'upsert'")
-
-    def previous(batch_id: int) -> DataFrame:
-        try:
-            versions = spark.read.parquet(out_dir).where(F.col("version") < batch_id)
-            last = versions.agg(F.max("version")).first()[0]
-        except Exception:
-            last = None
-        if last is None:
-            return stored.select("word", "wordcount")
-        return spark.read.parquet(f"{out_dir}/version={last}").select("word", "wordcount")
+        def process(batch: DataFrame, batch_id: int) -> None:
+            write_unit(t.batch_word_count(batch), out_dir, "batch_id", batch_id)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        base = previous(batch_id)
-        if mode == "append":
-            table = t.append_word_counts(base, t.batch_word_count(batch))
-        else:
-            table = t.upsert_word_totals(base, batch)
-        write_unit(table, out_dir, "version", batch_id)
-
-    writer = source.writeStream.foreachBatch(process)
+        return _start(lines.writeStream.foreachBatch(process), checkpoint, trigger)
     if mode == "upsert":
-        writer = writer.outputMode("update")
-    return _start(writer, checkpoint, trigger)
+        return running_word_count_stream(lines, out_dir, checkpoint, trigger)
+    raise ValueError("mode must be 'append' or 'upsert'")
 
 
-def read_word_table(spark: SparkSession, out_dir: str, stored: DataFrame) -> DataFrame:
-    """The latest version of a word count table (``stored`` before any batch)."""
+def read_word_table(spark: SparkSession, out_dir: str, stored: DataFrame, mode: str) -> DataFrame:
+    """The word count table: ``stored`` with the stream's log applied."""
     try:
-        versions = spark.read.parquet(out_dir)
-    except Exception:
+        log = spark.read.parquet(out_dir)
+    except AnalysisException:
         return stored.select("word", "wordcount")
-    last = versions.agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{out_dir}/version={last}").select("word", "wordcount")
+    if mode == "append":
+        # A 5-second batch split over two micro-batches still gives one row.
+        return t.append_word_counts(stored, read_batch_counts(spark, out_dir))
+    latest = log.groupBy("word").agg(F.max_by("total", "batch_id").alias("total"))
+    return t.upsert_word_totals(stored, latest)
 
 
 def blacklist_filter_stream(lines: DataFrame, blacklist: DataFrame, out_dir: str, checkpoint: str,
