@@ -52,13 +52,23 @@ def site_metrics_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def leaderboard_refresh_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The leaderboard export left by the site metrics stream: board, rank, line."""
+    """The leaderboard files left by the site metrics stream: board, rank, line.
+
+    Ranks are recomputed from the lines (count descending, key ascending),
+    which is the order the export wrote them in.
+    """
+    from pyspark.sql.window import Window
+
     out = run_site_metrics(spark, base)
     boards = []
     for name in ("articles", "searches"):
         lines = spark.read.text(f"{out}/{sm.BOARDS}/{name}")
         boards.append(lines.select(F.lit(name).alias("board"), F.col("value").alias("line")))
-    return boards[0].unionByName(boards[1])
+    lines = boards[0].unionByName(boards[1])
+    count = F.regexp_extract("line", r",(-?[0-9]+)$", 1).cast("bigint")
+    key = F.regexp_replace("line", r",-?[0-9]+$", "")
+    w = Window.partitionBy("board").orderBy(count.desc(), key.asc())
+    return lines.select("board", F.row_number().over(w).alias("rank"), "line")
 
 
 def _text_lines(spark: SparkSession, base: str, sources=t.TEXT_SOURCES) -> DataFrame:

@@ -62,7 +62,12 @@ def spread_if_undersplit(df: DataFrame, keys: list[str] | None = None,
     satisfies a later aggregation on the same keys, which then needs no
     shuffle of its own.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) plan the scan remotely.
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
