@@ -225,13 +225,16 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
 
 def reject_counts_by_reason(messages: DataFrame) -> DataFrame:
-    """Number of distinct records per validation outcome; all six present."""
-    spark = messages.sparkSession
-    counted = (distinct_records(classify_messages(messages).select(*RECORD_KEY, "reason"))
-               .groupBy("reason").agg(F.count(F.lit(1)).alias("messages")))
-    outcomes = spark.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
-    return (outcomes.join(F.broadcast(counted), outcomes.outcome == counted.reason, "left")
-            .select("outcome", F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages")))
+    """Number of distinct records per validation outcome; all six present.
+
+    One global aggregate with a conditional count per outcome, unpivoted to
+    rows, so outcomes without records read 0 and no join is needed.
+    """
+    records = distinct_records(classify_messages(messages).select(*RECORD_KEY, "reason"))
+    wide = records.agg(*[F.count_if(F.col("reason") == o).alias(o) for o in OUTCOMES])
+    return wide.select(F.explode(F.array(*[
+        F.struct(F.lit(o).alias("outcome"), F.col(o).cast("bigint").alias("messages")) for o in OUTCOMES
+    ])).alias("r")).select("r.outcome", "r.messages")
 
 
 def project_json_fields(messages: DataFrame,
