@@ -1,7 +1,7 @@
 """Site metrics over validated events.
 
 Every function takes the output of :func:`sitepulse.operators.events.valid_events`
-(one row per record unless a function says it is insensitive to copies) and
+(one row per record) and
 returns a small aggregate.  Aggregations combine on the map side, so a hot key
 (a monitoring user, a viral article) is collapsed before the shuffle.
 """
@@ -144,10 +144,11 @@ def metric_totals(events: DataFrame) -> DataFrame:
         F.count_if(F.col("type_id") == ARTICLE_VIEW).alias(TOTAL_ACTIVE),
         F.count_if(F.col("type_id") == SEARCH).alias(TOTAL_SEARCH),
     )
-    return _unpivot_totals(agg)
+    return unpivot_totals(agg)
 
 
-def _unpivot_totals(wide: DataFrame) -> DataFrame:
+def unpivot_totals(wide: DataFrame) -> DataFrame:
+    """One-row frame with a column per total name to ``metric, total`` rows."""
     return wide.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("metric"), F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias("total"))
         for name in TOTAL_NAMES])).alias("t")).select("t.metric", "t.total")
@@ -187,3 +188,11 @@ def daily_top_articles(events: DataFrame, n: int = 10) -> DataFrame:
     return (views.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= n)
             .select("day", "rank", "article_id", "views"))
+
+
+def daily_top_searches(events: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most searched terms of each day, ties by term (code-point order)."""
+    w = Window.partitionBy("day").orderBy(F.desc("searches"), F.asc("term"))
+    return (daily_search_counts(events).withColumn("rank", F.row_number().over(w))
+            .where(F.col("rank") <= n)
+            .select("day", "rank", "term", "searches"))

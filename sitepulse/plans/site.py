@@ -131,6 +131,10 @@ def daily_top_articles(spark: SparkSession, base: str, n: int = 10) -> DataFrame
     return m.daily_top_articles(_valid(spark, base), n)
 
 
+def daily_top_searches(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    return m.daily_top_searches(_valid(spark, base), n)
+
+
 def top_articles(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     return lb.top_articles(_valid(spark, base), n)
 

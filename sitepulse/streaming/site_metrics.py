@@ -117,7 +117,7 @@ def read_site_counters(spark: SparkSession, out_dir: str) -> DataFrame:
                     .select(F.lit("visit").alias("store"), F.col("day").alias("row_key"),
                             F.lit(c.DISTINCT).alias("qualifier"), F.col("count").cast("bigint")))
         keyed = keyed.unionByName(distinct)
-    return keyed.unionByName(c._totals_from_keyed(keyed))
+    return keyed.unionByName(c.totals_from_keyed(keyed))
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:

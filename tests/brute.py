@@ -287,6 +287,10 @@ def expected(rows) -> dict[str, list[tuple]]:
     for (d, a), n in dav.items():
         per_day[d][a] = n
     out["daily_top_articles"] = [(d, r, a, n) for d, cnt in per_day.items() for r, a, n in top(cnt)]
+    per_day_terms = defaultdict(Counter)
+    for (d, s), n in dsc.items():
+        per_day_terms[d][s] = n
+    out["daily_top_searches"] = [(d, r, s, n) for d, cnt in per_day_terms.items() for r, s, n in top(cnt)]
 
     counters = []
     for d, n in vc.items():
