@@ -147,3 +147,16 @@ def daily_visits_and_visitors(spark: SparkSession, base: str, tz: str = "UTC") -
     """Visits and exact distinct visitors per day, as ``day, visits, visitors``."""
     report = m.daily_site_report(_valid(spark, base, tz))
     return report.where(F.col("visits") > 0).select("day", "visits", "visitors")
+
+
+def store_messages_by_record(spark: SparkSession, base: str, table: str, path: str,
+                             buckets: int = 64) -> None:
+    """Store ``site_messages`` bucketed by record key.
+
+    Jobs reading the stored table (``spark.table(table)``) then remove
+    replayed copies without a shuffle: the de-duplication aggregate finds
+    its input already clustered by the record key.
+    """
+    from sitepulse.sinks.tables import save_bucketed
+
+    save_bucketed(read_table(spark, base, SITE_MESSAGES), table, ev.RECORD_KEY, buckets, path)

@@ -18,3 +18,14 @@ def write_unit(df: DataFrame, folder: str, unit: str, value) -> None:
 def write_table(df: DataFrame, path: str) -> None:
     """Write a whole table as Parquet, replacing the folder's content."""
     df.write.mode("overwrite").parquet(path)
+
+
+def save_bucketed(df: DataFrame, table: str, keys: list[str], buckets: int, path: str) -> None:
+    """Save ``df`` as an external table bucketed and sorted by ``keys``.
+
+    A later aggregation or join on exactly ``keys`` reads each bucket in one
+    task and needs no shuffle, so repeated jobs over a large table pay for
+    the clustering once, at write time.
+    """
+    (df.write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*keys)
+     .option("path", path).saveAsTable(table))

@@ -51,3 +51,16 @@ def test_daily_top_limits_before_shuffle(spark, sf001):
     df = job("daily_top_articles")(spark, sf001)
     text = df._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in text, text
+
+
+def test_bucketed_messages_deduplicate_without_shuffle(spark, sf001, scratch):
+    from sitepulse.operators import events, metrics
+    from sitepulse.plans import site
+
+    site.store_messages_by_record(spark, sf001, "messages_by_record", f"{scratch}/messages", buckets=4)
+    df = metrics.daily_visits(events.valid_events(spark.table("messages_by_record")))
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(topic" not in text, text
+    want = sorted(job("daily_visits")(spark, sf001).collect())
+    assert sorted(df.collect()) == want
+    spark.sql("DROP TABLE messages_by_record")
