@@ -223,3 +223,39 @@ def test_encode_events_omits_missing_timestamp(spark):
 def test_comparison_helper():
     assert diff_rows([(1, [2, 3])], [(1, (2, 3))]) == ""
     assert diff_rows([(1,)], [(1,), (1,)]) != ""
+
+
+def test_project_json_fields_order_and_missing(spark):
+    # Made-up messages: nested values, a boolean, a missing field, a non-object.
+    msgs = messages(spark, ["{'b': 'x,y', a: 1, c: {\"k\": [1, 2]}}", '{"a": true, "b": null}', "[1]", None])
+    got = {r.kafka_offset: r.line for r in events.project_json_fields(msgs, ("c", "a", "b", "zz")).collect()}
+    assert got == {0: '{"k":[1,2]},1,x,y,null', 1: "null,true,null,null"}
+
+
+def test_message_values_keep_nulls_and_copies(spark):
+    msgs = messages(spark, ["a", None, " b "]).unionByName(messages(spark, ["a"]))
+    assert sorted(events.message_values(msgs).collect(), key=str) == sorted([("a",), (None,), (" b ",), ("a",)], key=str)
+
+
+def test_lookup_counters_over_a_custom_range(spark):
+    stored = spark.createDataFrame([("register", "2026-03-01", "count", 5), ("register", "2026-03-03", "count", 7),
+                                    ("register", "2026-03-09", "count", 1), ("visit", "2026-03-02", "count", 9)],
+                                   "store string, row_key string, qualifier string, count long")
+    keys = counters.day_keys(spark, "2026-03-01", "2026-03-04")
+    assert sorted(counters.lookup_counters(stored, keys, "register").collect()) == [
+        ("2026-03-01", 5), ("2026-03-02", 0), ("2026-03-03", 7), ("2026-03-04", 0)]
+    assert counters.prefix_scan(stored, "register", "2026-03-0").count() == 3
+    assert counters.scan_counters(stored, "visit").collect() == [("2026-03-02", 9)]
+
+
+def test_visitor_days_per_batch_mode(spark):
+    # The same user in two 5-second batches of one day counts twice per batch mode.
+    rows = [("t", 0, 0, dt.datetime(2026, 3, 1, 0, 0, 1), '{"type_id":0,"user_id":1,"timestamp":1772323200000}'),
+            ("t", 0, 1, dt.datetime(2026, 3, 1, 0, 0, 7), '{"type_id":0,"user_id":"1","timestamp":1772323201000}')]
+    msgs = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, "
+                                       "kafka_ts timestamp, value string")
+    ev = events.valid_events(msgs, extra=["kafka_ts"])
+    assert metrics.total_visitor_days(ev, "exact").collect() == [("total_visit_distinct", 1)]
+    assert metrics.total_visitor_days(ev, "per_batch").collect() == [("total_visit_distinct", 2)]
+    with pytest.raises(ValueError):
+        metrics.total_visitor_days(ev, "weekly")
