@@ -34,39 +34,48 @@ def spec_cell_load(spark: SparkSession, base: str, spec: str = c.DEFAULT_SPEC,
 
 
 def list_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Non-null values of the bulk-loaded profile table as info cells."""
     return c.list_cells(c.bulk_load(_lines(spark, base)))
 
 
 def upsert_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Each cell's last put from the mutation log."""
     return c.upsert_cells(_mutations(spark, base))
 
 
 def delete_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Last puts of the cells that the log never deletes."""
     muts = _mutations(spark, base)
     return c.delete_cells(c.upsert_cells(muts), muts)
 
 
 def cell_state(spark: SparkSession, base: str) -> DataFrame:
+    """The cell table after replaying the whole mutation log in write order."""
     return c.cell_state(_mutations(spark, base))
 
 
 def scan_column(spark: SparkSession, base: str, family: str = "info", qualifier: str = "city") -> DataFrame:
+    """One column of a family for every row having a cell in that family."""
     return c.scan_column(c.cell_state(_mutations(spark, base)), family, qualifier)
 
 
 def read_records(spark: SparkSession, base: str,
                  names: tuple[str, ...] = tuple(c.RECORD_NAMES)) -> DataFrame:
+    """The info cells of the cell table as one record per row key."""
     return c.read_records(c.cell_state(_mutations(spark, base)), names)
 
 
 def current_profile_records(spark: SparkSession, base: str) -> DataFrame:
+    """Profile records after a spec load followed by the mutation log."""
     cells = c.load_then_mutate(_lines(spark, base), _mutations(spark, base))
     return c.read_records(cells, tuple(c.RECORD_NAMES))
 
 
 def collect_values(spark: SparkSession, base: str) -> DataFrame:
+    """User names of the profile lines gathered per city, duplicates kept."""
     return c.collect_values(_lines(spark, base))
 
 
 def collect_matching(spark: SparkSession, base: str, t: str = "o") -> DataFrame:
+    """As collect_values, only names containing a substring (default o)."""
     return c.collect_values(_lines(spark, base), t)

@@ -24,32 +24,39 @@ def _valid(spark: SparkSession, base: str, tz: str = "UTC", **kw) -> DataFrame:
 
 
 def message_values(spark: SparkSession, base: str) -> DataFrame:
+    """Payload text of every site message as delivered, copies included."""
     return ev.message_values(_messages(spark, base))
 
 
 def parse_events(spark: SparkSession, base: str) -> DataFrame:
+    """One row per distinct record: valid / dropped / rejected status and typed event columns."""
     return ev.parse_events(_messages(spark, base))
 
 
 def clean_events(spark: SparkSession, base: str) -> DataFrame:
+    """The valid events only, one row per record."""
     return ev.clean_events(_messages(spark, base))
 
 
 def events_of_type(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
+    """Valid events of one type_id (default 2, article views)."""
     return ev.events_of_type(_messages(spark, base), n)
 
 
 def rejected_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Records that fail validation, once each, with their text and reason (the quarantine)."""
     return ev.rejected_messages(_messages(spark, base))
 
 
 def reject_counts_by_reason(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct records per validation outcome; all six outcomes present."""
     return ev.reject_counts_by_reason(_messages(spark, base))
 
 
 def project_json_fields(spark: SparkSession, base: str,
                         fields: tuple[str, ...] = ("type_id", "user_id", "article_id",
                                                    "search_content", "timestamp")) -> DataFrame:
+    """Named top-level JSON fields of each object record, comma-joined for flat-file export."""
     return ev.project_json_fields(_messages(spark, base), fields)
 
 
@@ -59,87 +66,108 @@ def message_publish(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_visits(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
+    """Valid visits per day of the event timestamp (late events count toward their own day)."""
     return m.daily_visits(_valid(spark, base, tz))
 
 
 def daily_visitors(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
+    """Exact distinct visitors per day over the whole input."""
     return m.daily_visitors(_valid(spark, base, tz))
 
 
 def daily_visitors_per_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct visitors per day counted within each 5-second arrival batch, summed."""
     return m.daily_visitors_per_batch(_valid(spark, base, extra=["kafka_ts"]))
 
 
 def approx_daily_visitors(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct visitors per day (bounded memory)."""
     return m.approx_daily_visitors(_valid(spark, base), rsd)
 
 
 def daily_registrations(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
+    """Registrations per day."""
     return m.daily_registrations(_valid(spark, base, tz))
 
 
 def daily_article_views(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
+    """Article views per day and article."""
     return m.daily_article_views(_valid(spark, base, tz))
 
 
 def article_views(spark: SparkSession, base: str) -> DataFrame:
+    """All-time views per article."""
     return m.article_views(_valid(spark, base))
 
 
 def search_counts(spark: SparkSession, base: str) -> DataFrame:
+    """All-time searches per exact term."""
     return m.search_counts(_valid(spark, base))
 
 
 def daily_search_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Searches per day and exact term (searches with a timestamp only)."""
     return m.daily_search_counts(_valid(spark, base))
 
 
 def total_visits(spark: SparkSession, base: str) -> DataFrame:
+    """All-time valid visits under the key total_visit."""
     return m.total_visits(_valid(spark, base))
 
 
 def total_visitor_days(spark: SparkSession, base: str, mode: str = "exact") -> DataFrame:
+    """Sum of daily distinct visitor counts under total_visit_distinct."""
     extra = ["kafka_ts"] if mode == "per_batch" else None
     return m.total_visitor_days(_valid(spark, base, extra=extra), mode)
 
 
 def total_registrations(spark: SparkSession, base: str) -> DataFrame:
+    """All-time registrations under the key total_register."""
     return m.total_registrations(_valid(spark, base))
 
 
 def total_article_views(spark: SparkSession, base: str) -> DataFrame:
+    """All-time article views under the key total_active."""
     return m.total_article_views(_valid(spark, base))
 
 
 def total_searches(spark: SparkSession, base: str) -> DataFrame:
+    """All-time searches under the key total_search."""
     return m.total_searches(_valid(spark, base))
 
 
 def metric_totals(spark: SparkSession, base: str) -> DataFrame:
+    """The five all-time site totals in one table."""
     return m.metric_totals(_valid(spark, base))
 
 
 def daily_site_report(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
+    """Per day: visits, exact distinct visitors, registrations and article views."""
     return m.daily_site_report(_valid(spark, base, tz))
 
 
 def late_event_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per day and type: events, and those that arrived on a later UTC day."""
     return m.late_event_counts(_valid(spark, base, extra=["kafka_ts"]))
 
 
 def daily_top_articles(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """The N most viewed articles of each day."""
     return m.daily_top_articles(_valid(spark, base), n)
 
 
 def daily_top_searches(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """The N most searched terms of each day."""
     return m.daily_top_searches(_valid(spark, base), n)
 
 
 def top_articles(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """The N most viewed articles of all time (the article leaderboard)."""
     return lb.top_articles(_valid(spark, base), n)
 
 
 def top_searches(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """The N most searched terms of all time (the search leaderboard)."""
     return lb.top_searches(_valid(spark, base), n)
 
 
