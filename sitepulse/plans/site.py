@@ -43,9 +43,15 @@ def events_of_type(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
     return ev.events_of_type(_messages(spark, base), n)
 
 
-def rejected_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Records that fail validation, once each, with their text and reason (the quarantine)."""
-    return ev.rejected_messages(_messages(spark, base))
+def rejected_messages(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Records that fail validation, once each, with their text and reason,
+    written to a quarantine table (a fresh run folder unless ``target``)."""
+    from sitepulse.session import new_run_dir
+    from sitepulse.sinks.tables import write_table
+
+    target = target or new_run_dir(spark, "quarantine")
+    write_table(ev.rejected_messages(_messages(spark, base)), target)
+    return spark.read.parquet(target)
 
 
 def reject_counts_by_reason(spark: SparkSession, base: str) -> DataFrame:
