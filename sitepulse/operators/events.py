@@ -219,9 +219,15 @@ def events_of_type(messages: DataFrame, n: int = 2) -> DataFrame:
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
-    """Rejected records, once each, with their text and the first failing rule."""
-    records = distinct_records(classify_messages(messages).select(*RECORD_KEY, "status", "value", "reason"))
-    return records.where(F.col("status") == "rejected").drop("status")
+    """Rejected records, once each, with their text and the first failing rule.
+
+    Only rejected rows keep their text before the de-duplication shuffle, so
+    the shuffle carries the raw value of the few rejects, not of every record.
+    """
+    rejected = F.col("status") == "rejected"
+    classified = classify_messages(messages).select(
+        *RECORD_KEY, "status", F.when(rejected, F.col("value")).alias("value"), "reason")
+    return distinct_records(classified).where(F.col("status") == "rejected").drop("status")
 
 
 def reject_counts_by_reason(messages: DataFrame) -> DataFrame:

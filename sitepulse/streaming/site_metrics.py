@@ -20,11 +20,11 @@ Design:
     exact distinct visitors per day are counted across all batches;
   - ``quarantine``    rejected records with their reason.
 
-* The counter store is the sum of the deltas plus the distinct counts, read
-  by :func:`read_site_counters`; :func:`compact_site_counters` folds the delta
-  log into a snapshot for long runs.
-* After a batch's counter writes, the top-N article and search boards are
-  re-exported when the last export is older than ``refresh_seconds``.
+* The counter store is the newest snapshot plus later deltas plus the
+  distinct counts, read by :func:`read_site_counters`.
+* After a batch's counter writes, when the last export is older than
+  ``refresh_seconds`` (an hour), the delta log is compacted into a new
+  snapshot and the top-N article and search boards are re-exported.
 
 Late events count toward their own day however late they are: no watermark
 is applied to event time.
@@ -59,6 +59,7 @@ class SiteStreamConfig:
     refresh_seconds: float = 3600.0
     top_n: int = 10
     tz: str = "UTC"
+    compact_on_refresh: bool = True
 
 
 def additive_deltas(valid: DataFrame) -> DataFrame:
@@ -96,19 +97,21 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 def read_site_counters(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current counter store of a site metrics run.
 
-    Keyed counts are the snapshot (if any) plus the later deltas; distinct
-    visitors per day count distinct users over all visitor-day pairs; the
-    five totals are folded from those and are always present.
+    Keyed counts are the newest snapshot (if any) plus the deltas of later
+    batches; distinct visitors per day count distinct users over all
+    visitor-day pairs; the five totals are folded from those and are always
+    present.
     """
     deltas = _read_or_none(spark, f"{out_dir}/{DELTAS}")
     pairs = _read_or_none(spark, f"{out_dir}/{VISITOR_DAYS}")
-    snapshot = _read_or_none(spark, f"{out_dir}/{SNAPSHOT}")
+    snapshots = _read_or_none(spark, f"{out_dir}/{SNAPSHOT}")
     schema = "store string, row_key string, qualifier string, count bigint"
     keyed = spark.createDataFrame([], schema)
-    if snapshot is not None:
-        upto = snapshot.agg(F.max("upto")).first()[0]
-        keyed = keyed.unionByName(snapshot.select("store", "row_key", "qualifier", "count"))
-        if deltas is not None and upto is not None:
+    if snapshots is not None:
+        upto = snapshots.agg(F.max("upto")).first()[0]
+        keyed = keyed.unionByName(snapshots.where(F.col("upto") == F.lit(upto))
+                                  .select("store", "row_key", "qualifier", "count"))
+        if deltas is not None:
             deltas = deltas.where(F.col("batch_id") > F.lit(upto))
     if deltas is not None:
         keyed = c.increment_counters(keyed, deltas)
@@ -127,19 +130,18 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 def compact_site_counters(spark: SparkSession, out_dir: str) -> None:
     """Fold the additive delta log into a snapshot (a roll-up for long runs).
 
-    The snapshot records the last batch id it includes; readers add only
-    later deltas.  It is written to a new folder first and only then
-    replaces the previous snapshot, so readers never see a partial one.
+    Snapshots are versioned by the last batch id they include,
+    ``snapshot/upto=<n>``; readers take the newest and add only later
+    deltas, so a snapshot is never rewritten in place and reads cost the
+    size of the store, not the length of the history.
     """
-    deltas = spark.read.parquet(f"{out_dir}/{DELTAS}")
-    upto = deltas.agg(F.max("batch_id")).first()[0]
-    if upto is None:
+    deltas = _read_or_none(spark, f"{out_dir}/{DELTAS}")
+    if deltas is None:
         return
-    current = read_site_counters(spark, out_dir).where(F.col("qualifier") == c.COUNT) \
-        .where(~((F.col("store") == "total") & F.col("row_key").isin(*m.TOTAL_NAMES)))
-    staged = f"{out_dir}/_snapshot_staging/upto={upto}"
-    current.withColumn("upto", F.lit(upto)).write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(f"{out_dir}/{SNAPSHOT}")
+    upto = deltas.agg(F.max("batch_id")).first()[0]
+    current = (read_site_counters(spark, out_dir).where(F.col("qualifier") == c.COUNT)
+               .where(~((F.col("store") == "total") & F.col("row_key").isin(*m.TOTAL_NAMES))))
+    current.write.mode("overwrite").parquet(f"{out_dir}/{SNAPSHOT}/upto={upto}")
 
 
 def export_boards(spark: SparkSession, out_dir: str, n: int) -> DataFrame:
@@ -180,6 +182,8 @@ def make_batch_writer(spark: SparkSession, cfg: SiteStreamConfig):
         now = time.time()
         last = state["last_refresh"]
         if last is None or now - last >= cfg.refresh_seconds:
+            if cfg.compact_on_refresh:
+                compact_site_counters(spark, cfg.out_dir)
             export_boards(spark, cfg.out_dir, cfg.top_n)
             spark.createDataFrame([(now, batch_id)], "refreshed_at double, batch_id long") \
                 .write.mode("append").parquet(f"{cfg.out_dir}/{BOARDS}/_refresh_log")
