@@ -23,8 +23,9 @@ Design:
 * The counter store is the newest snapshot plus later deltas plus the
   distinct counts, read by :func:`read_site_counters`.
 * After a batch's counter writes, when the last export is older than
-  ``refresh_seconds`` (an hour), the delta log is compacted into a new
-  snapshot and the top-N article and search boards are re-exported.
+  ``refresh_seconds`` (an hour), the top-N article and search boards are
+  re-exported, after compacting the delta log into a new snapshot when
+  ``compact_every_batches`` batches have passed since the last one.
 
 Late events count toward their own day however late they are: no watermark
 is applied to event time.
@@ -59,7 +60,9 @@ class SiteStreamConfig:
     refresh_seconds: float = 3600.0
     top_n: int = 10
     tz: str = "UTC"
-    compact_on_refresh: bool = True
+    # Compact at a refresh once this many batches have passed since the last
+    # snapshot (an hour of 5-second batches).
+    compact_every_batches: int = 720
 
 
 def additive_deltas(valid: DataFrame) -> DataFrame:
@@ -165,9 +168,16 @@ def _last_refresh(spark: SparkSession, out_dir: str) -> float | None:
     return log.agg(F.max("refreshed_at")).first()[0]
 
 
+def _last_snapshot(spark: SparkSession, out_dir: str) -> int:
+    snapshots = _read_or_none(spark, f"{out_dir}/{SNAPSHOT}")
+    upto = snapshots.agg(F.max("upto")).first()[0] if snapshots is not None else None
+    return -1 if upto is None else upto
+
+
 def make_batch_writer(spark: SparkSession, cfg: SiteStreamConfig):
     """The ``foreachBatch`` function of the stream."""
-    state = {"last_refresh": _last_refresh(spark, cfg.out_dir)}
+    state = {"last_refresh": _last_refresh(spark, cfg.out_dir),
+             "last_snapshot": _last_snapshot(spark, cfg.out_dir)}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -182,8 +192,9 @@ def make_batch_writer(spark: SparkSession, cfg: SiteStreamConfig):
         now = time.time()
         last = state["last_refresh"]
         if last is None or now - last >= cfg.refresh_seconds:
-            if cfg.compact_on_refresh:
+            if batch_id - state["last_snapshot"] >= cfg.compact_every_batches:
                 compact_site_counters(spark, cfg.out_dir)
+                state["last_snapshot"] = batch_id
             export_boards(spark, cfg.out_dir, cfg.top_n)
             spark.createDataFrame([(now, batch_id)], "refreshed_at double, batch_id long") \
                 .write.mode("append").parquet(f"{cfg.out_dir}/{BOARDS}/_refresh_log")
