@@ -6,7 +6,8 @@
     python -m sitepulse site-stream --kafka broker:9092 --topics web-events,app-events \\
         --out /data/site-metrics
 
-``run`` prints the result (``--show``) or writes it as Parquet (``--out``).
+``run`` prints the result (``--show``) or writes it as Parquet to a new
+folder (``--out``; existing data there is never replaced).
 ``site-stream`` runs the live site metrics stream from Kafka with a 5-second
 trigger until stopped; its checkpoint lives in ``<out>/_checkpoint``.
 """
@@ -78,7 +79,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         df = jobs()[args.job](spark, args.base, **_parse_params(args.param))
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            df.write.mode("errorifexists").parquet(args.out)
         if args.show or not args.out:
             df.show(args.show or 20, truncate=False)
         return 0

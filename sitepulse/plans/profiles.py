@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitepulse.operators import cells as c
 from sitepulse.session import new_run_dir
-from sitepulse.sinks.tables import write_table
+from sitepulse.sinks.tables import write_new
 from sitepulse.sources.tables import CELL_MUTATIONS, PROFILE_LINES, read_table
 
 
@@ -21,7 +21,7 @@ def _mutations(spark: SparkSession, base: str) -> DataFrame:
 def profile_bulk_load(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Load profile lines into a keyed table and write it."""
     target = target or new_run_dir(spark, "profiles")
-    write_table(c.bulk_load(_lines(spark, base)), target)
+    write_new(c.bulk_load(_lines(spark, base)), target)
     return spark.read.parquet(target)
 
 
@@ -29,7 +29,7 @@ def spec_cell_load(spark: SparkSession, base: str, spec: str = c.DEFAULT_SPEC,
                    target: str | None = None) -> DataFrame:
     """Load profile lines as cells by a column spec and write the cells."""
     target = target or new_run_dir(spark, "profile-cells")
-    write_table(c.spec_cell_load(_lines(spark, base), spec), target)
+    write_new(c.spec_cell_load(_lines(spark, base), spec), target)
     return spark.read.parquet(target)
 
 

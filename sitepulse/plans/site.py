@@ -47,10 +47,10 @@ def rejected_messages(spark: SparkSession, base: str, target: str | None = None)
     """Records that fail validation, once each, with their text and reason,
     written to a quarantine table (a fresh run folder unless ``target``)."""
     from sitepulse.session import new_run_dir
-    from sitepulse.sinks.tables import write_table
+    from sitepulse.sinks.tables import write_new
 
     target = target or new_run_dir(spark, "quarantine")
-    write_table(ev.rejected_messages(_messages(spark, base)), target)
+    write_new(ev.rejected_messages(_messages(spark, base)), target)
     return spark.read.parquet(target)
 
 

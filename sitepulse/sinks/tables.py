@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 
 
 def write_unit(df: DataFrame, folder: str, unit: str, value) -> None:
-    """Write ``df`` as Parquet to ``folder/unit=value``, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{unit}={value}")
-
+    """Write ``df`` as Parquet to ``folder/unit=value``, replacing an earlier attempt.
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write a whole table as Parquet, replacing the folder's content."""
-    df.write.mode("overwrite").parquet(path)
+    ``folder`` is a job's own output folder; the unit folder holds only what
+    an earlier attempt of the same unit wrote.
+    """
+    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{unit}={value}")
 
 
 def save_bucketed(df: DataFrame, table: str, keys: list[str], buckets: int, path: str) -> None:
@@ -27,5 +26,18 @@ def save_bucketed(df: DataFrame, table: str, keys: list[str], buckets: int, path
     task and needs no shuffle, so repeated jobs over a large table pay for
     the clustering once, at write time.
     """
-    (df.write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*keys)
+    (df.write.mode("errorifexists").bucketBy(buckets, *keys).sortBy(*keys)
      .option("path", path).saveAsTable(table))
+
+
+def target_has_output(spark, path: str) -> bool:
+    """Whether ``path`` already holds a completed Spark write (a _SUCCESS marker)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS"))
+
+
+def write_new(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write to a folder that must not hold data yet; existing data is never replaced."""
+    df.write.mode("errorifexists").format(fmt).save(path)

@@ -156,7 +156,8 @@ def export_boards(spark: SparkSession, out_dir: str, n: int) -> DataFrame:
     for name, rows in (("articles", articles), ("searches", searches)):
         board = (top_n(rows.select(F.col("row_key").alias("key"), "count"), "key", "count", n)
                  .withColumn("line", leaderboard_line("key", "count")))
-        write_lines(board, f"{out_dir}/{BOARDS}/{name}")
+        # The run's own export folder: each refresh replaces the last export.
+        write_lines(board, f"{out_dir}/{BOARDS}/{name}", replace=True)
         boards.append(board.withColumn("board", F.lit(name)))
     return boards[0].unionByName(boards[1])
 

@@ -17,3 +17,22 @@ def test_run_writes_parquet(spark, sf001, scratch):
     assert main(["run", "top_articles", sf001, "--param", "n=3", "--out", f"{scratch}/top"]) == 0
     rows = spark.read.parquet(f"{scratch}/top").orderBy("rank").collect()
     assert [r["rank"] for r in rows] == [1, 2, 3]
+
+
+def test_applying_a_counter_update_twice_adds_nothing(spark, sf001, scratch):
+    from sitepulse.plans import store
+
+    first = store.counter_store_update(spark, sf001, target=f"{scratch}/store").collect()
+    again = store.counter_store_update(spark, sf001, target=f"{scratch}/store").collect()
+    assert sorted(first) == sorted(again)
+
+
+def test_loads_never_replace_existing_data(spark, sf001, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from sitepulse.plans import profiles
+
+    profiles.profile_bulk_load(spark, sf001, target=f"{scratch}/profiles")
+    with pytest.raises(AnalysisException):
+        profiles.profile_bulk_load(spark, sf001, target=f"{scratch}/profiles")

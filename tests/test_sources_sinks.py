@@ -31,10 +31,15 @@ def test_second_export_replaces_the_first(spark, scratch):
     path = f"{scratch}/board"
     for rows in ([("k1", 5), ("k,2", 5), ("k3", 9)], [("z", 1)]):
         counts = spark.createDataFrame(rows, "key string, count long")
-        write_lines(top_n(counts, "key", "count", 2).withColumn("line", leaderboard_line()), path)
+        write_lines(top_n(counts, "key", "count", 2).withColumn("line", leaderboard_line()), path, replace=True)
         files = [f for f in os.listdir(path) if not f.startswith((".", "_"))]
         assert len(files) == 1
     assert read_lines(spark, path) == ["z,1"]
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    with pytest.raises(AnalysisException):
+        write_lines(top_n(counts, "key", "count", 2).withColumn("line", leaderboard_line()), path)
 
 
 def test_export_keeps_rank_order_and_raw_keys(spark, scratch):
