@@ -29,6 +29,15 @@ from sitepulse.streaming import site_metrics as sm
 from sitepulse.streaming import text_streams as ts
 from sitepulse.streaming.runner import AVAILABLE_NOW, run_available
 
+# Replays read at most this many files per micro-batch (about 128 GB with
+# 128 MB files), so draining a large table runs as a series of bounded
+# micro-batches rather than one batch holding the whole table.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def _stream(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return stream_table(spark, base, name, max_files_per_trigger=MAX_FILES_PER_TRIGGER)
+
 
 def _run_dir(spark: SparkSession, name: str, run_dir: str | None) -> str:
     return run_dir or new_run_dir(spark, name)
@@ -41,7 +50,7 @@ def run_site_metrics(spark: SparkSession, base: str, run_dir: str | None = None,
     out = _run_dir(spark, "site-metrics", run_dir)
     cfg = sm.SiteStreamConfig(out_dir=out, checkpoint=f"{out}/_checkpoint",
                               refresh_seconds=refresh_seconds, top_n=top_n)
-    messages = stream_table(spark, base, SITE_MESSAGES)
+    messages = _stream(spark, base, SITE_MESSAGES)
     run_available(sm.start_site_metrics(spark, messages, cfg, trigger or AVAILABLE_NOW))
     return out
 
@@ -72,7 +81,7 @@ def leaderboard_refresh_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _text_lines(spark: SparkSession, base: str, sources=t.TEXT_SOURCES) -> DataFrame:
-    return t.select_sources(stream_table(spark, base, TEXT_LINES), sources)
+    return t.select_sources(_stream(spark, base, TEXT_LINES), sources)
 
 
 def batch_word_count(spark: SparkSession, base: str, sources=t.TEXT_SOURCES,
@@ -95,7 +104,7 @@ def sql_word_count(spark: SparkSession, base: str, run_dir: str | None = None) -
 def agent_body_word_count(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Words per 5-second batch of agent event bodies."""
     out = _run_dir(spark, "agent-word-count", run_dir)
-    lines = ts.agent_lines(stream_table(spark, base, AGENT_EVENTS))
+    lines = ts.agent_lines(_stream(spark, base, AGENT_EVENTS))
     run_available(ts.batch_word_counts_stream(lines, f"{out}/counts", f"{out}/_checkpoint",
                                               AVAILABLE_NOW, time_col="received_at"))
     return ts.read_batch_counts(spark, f"{out}/counts")
@@ -136,7 +145,7 @@ def blacklist_filter_stream(spark: SparkSession, base: str, sep: str = ",",
                             run_dir: str | None = None) -> DataFrame:
     """Access lines that pass the blacklist, filtered as a stream."""
     out = _run_dir(spark, "blacklist-filter", run_dir)
-    lines = stream_table(spark, base, ACCESS_LINES)
+    lines = _stream(spark, base, ACCESS_LINES)
     blacklist = read_table(spark, base, BLOCKED_NAMES)
     run_available(ts.blacklist_filter_stream(lines, blacklist, f"{out}/kept", f"{out}/_checkpoint",
                                              AVAILABLE_NOW, sep))
@@ -146,7 +155,7 @@ def blacklist_filter_stream(spark: SparkSession, base: str, sep: str = ",",
 def batch_record_count(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
     """Site message records per 5-second arrival batch, counted as a stream."""
     out = _run_dir(spark, "record-count", run_dir)
-    messages = stream_table(spark, base, SITE_MESSAGES)
+    messages = _stream(spark, base, SITE_MESSAGES)
     run_available(ts.record_counts_stream(messages, f"{out}/counts", f"{out}/_checkpoint", AVAILABLE_NOW))
     return (spark.read.parquet(f"{out}/counts").groupBy("batch_start")
             .agg(F.sum("records").cast("bigint").alias("records")))
