@@ -63,6 +63,9 @@ class SiteStreamConfig:
     # Compact at a refresh once this many batches have passed since the last
     # snapshot (an hour of 5-second batches).
     compact_every_batches: int = 720
+    # Partitions of the de-duplication state, fixed at the first start of a
+    # checkpoint; None keeps spark.sql.shuffle.partitions.
+    state_partitions: int | None = None
 
 
 def additive_deltas(valid: DataFrame) -> DataFrame:
@@ -225,10 +228,22 @@ def validated_stream(messages: DataFrame, dedup_delay: str = "1 day", tz: str =
 
 def start_site_metrics(spark: SparkSession, messages: DataFrame, cfg: SiteStreamConfig,
                        trigger: dict | None = None) -> StreamingQuery:
-    """Start the stream; ``trigger`` defaults to a 5-second processing time."""
+    """Start the stream; ``trigger`` defaults to a 5-second processing time.
+
+    With ``cfg.state_partitions`` the query is planned with that many shuffle
+    partitions; a started query keeps its own copy of the session settings,
+    so the session's value is restored right after the start.
+    """
     trigger = trigger or {"processingTime": "5 seconds"}
-    return (validated_stream(messages, cfg.dedup_delay, cfg.tz).writeStream
-            .foreachBatch(make_batch_writer(spark, cfg))
-            .option("checkpointLocation", cfg.checkpoint)
-            .trigger(**trigger)
-            .start())
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if cfg.state_partitions:
+        spark.conf.set(key, str(cfg.state_partitions))
+    try:
+        return (validated_stream(messages, cfg.dedup_delay, cfg.tz).writeStream
+                .foreachBatch(make_batch_writer(spark, cfg))
+                .option("checkpointLocation", cfg.checkpoint)
+                .trigger(**trigger)
+                .start())
+    finally:
+        spark.conf.set(key, previous)
