@@ -48,8 +48,10 @@ def run_site_metrics(spark: SparkSession, base: str, run_dir: str | None = None,
                      trigger: dict | None = None) -> str:
     """Run the site metrics stream over ``site_messages``; returns its folder."""
     out = _run_dir(spark, "site-metrics", run_dir)
+    # One de-duplication state partition per core of the cluster.
     cfg = sm.SiteStreamConfig(out_dir=out, checkpoint=f"{out}/_checkpoint",
-                              refresh_seconds=refresh_seconds, top_n=top_n)
+                              refresh_seconds=refresh_seconds, top_n=top_n,
+                              state_partitions=spark.sparkContext.defaultParallelism)
     messages = _stream(spark, base, SITE_MESSAGES)
     run_available(sm.start_site_metrics(spark, messages, cfg, trigger or AVAILABLE_NOW))
     return out

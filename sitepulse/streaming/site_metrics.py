@@ -186,6 +186,9 @@ def make_batch_writer(spark: SparkSession, cfg: SiteStreamConfig):
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            if batch.isEmpty():
+                # A no-data batch only advances the watermark: nothing to write.
+                return
             write_unit(batch.where(F.col("status") == "rejected").select(*ev.RECORD_KEY, "value", "reason"),
                        f"{cfg.out_dir}/{QUARANTINE}", "batch_id", batch_id)
             valid = batch.where(F.col("reason") == ev.VALID)
