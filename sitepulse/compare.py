@@ -1,4 +1,4 @@
-"""Result comparison used to check jobs against reference SQL.
+"""Result comparison used to check jobs against expected-result SQL.
 
 Rows are normalised (timestamps to naive UTC, arrays to tuples, floats
 rounded) and compared as multisets, so row order never matters.

@@ -99,7 +99,7 @@ def filter_blacklist(lines: DataFrame, blacklist: DataFrame, sep: str = ",") ->
     """Lines whose name field is not blocked, each kept as often as it occurs.
 
     A left-anti join on the exact name (case-sensitive, untrimmed).  The
-    blacklist is a reference table; Spark broadcasts it when its measured
+    blacklist is a small lookup table; Spark broadcasts it when its measured
     size is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles
     otherwise.
     """

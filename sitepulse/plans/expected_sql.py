@@ -1,4 +1,4 @@
-"""Reference SQL for jobs whose result plain SQL can state.
+"""Expected-result SQL for jobs whose result plain SQL can state.
 
 Each ``sql/<job>.sql`` file computes, over the tables registered as views
 under their own names, exactly what the job of the same name returns with
@@ -11,8 +11,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
-    """The reference SQL of job ``name``, or None."""
+def expected_sql(name: str) -> str | None:
+    """The expected-result SQL of job ``name``, or None."""
     path = resources.files("sitepulse.plans").joinpath("sql", f"{name}.sql")
     if not path.is_file():
         return None
@@ -20,6 +20,6 @@ def reference_sql(name: str) -> str | None:
     return "\n".join(lines).strip()
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     folder = resources.files("sitepulse.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
