@@ -7,7 +7,7 @@ from sitepulse.functions.dates import (
     epoch_ms_to_day,
     utc_day,
 )
-from sitepulse.functions.text import decode_body, nth_field, split_tokens
+from sitepulse.functions.text import decode_body, nth_field, split_fields, split_tokens
 
 __all__ = [
     "MAX_EPOCH_MS",
@@ -16,6 +16,7 @@ __all__ = [
     "decode_body",
     "epoch_ms_to_day",
     "nth_field",
+    "split_fields",
     "split_tokens",
     "utc_day",
 ]
