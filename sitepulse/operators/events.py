@@ -254,10 +254,14 @@ def project_json_fields(messages: DataFrame,
     """
     names = list(dict.fromkeys(fields))
     schema = ", ".join(f"`{f.replace('`', '``')}` string" for f in names) + f", {_CORRUPT} string"
-    j = F.from_json(F.col("value"), schema, JSON_OPTIONS)
+    # JSON names are matched exactly by the parser; the parsed struct is then
+    # renamed by position, so names differing only in case stay apart.
+    positional = "struct<" + ", ".join(f"f{i}: string" for i in range(len(names) + 1)) + ">"
+    j = F.from_json(F.col("value"), schema, JSON_OPTIONS).cast(positional)
     parsed = messages.select(*RECORD_KEY, j.alias("_j"))
-    line = F.concat_ws(",", *[F.coalesce(F.col("_j")[f], F.lit("null")) for f in fields])
-    is_object = F.col("_j").isNotNull() & F.col("_j")[_CORRUPT].isNull()
+    slot = {name: i for i, name in enumerate(names)}
+    line = F.concat_ws(",", *[F.coalesce(F.col("_j")[f"f{slot[f]}"], F.lit("null")) for f in fields])
+    is_object = F.col("_j").isNotNull() & F.col("_j")[f"f{len(names)}"].isNull()
     records = distinct_records(parsed.select(*RECORD_KEY, F.when(is_object, line).alias("line")))
     return records.where(F.col("line").isNotNull())
 

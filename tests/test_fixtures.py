@@ -259,3 +259,13 @@ def test_visitor_days_per_batch_mode(spark):
     assert metrics.total_visitor_days(ev, "per_batch").collect() == [("total_visit_distinct", 2)]
     with pytest.raises(ValueError):
         metrics.total_visitor_days(ev, "weekly")
+
+
+def test_field_names_match_exactly(spark):
+    # Made-up messages whose field names differ from the event schema only in case.
+    msgs = messages(spark, ['{"Type_ID":1,"timestamp":5}', '{"type_id":0,"USER_ID":7,"timestamp":5}',
+                            '{"type_id":1,"timestamp":5,"Timestamp":"x"}'])
+    got = {r.kafka_offset: r.reason for r in events.classify_messages(msgs).collect()}
+    assert got == {0: "dropped", 1: "missing_field", 2: "valid"}
+    lines = {r.kafka_offset: r.line for r in events.project_json_fields(msgs, ("type_id", "Type_ID")).collect()}
+    assert lines == {0: "null,1", 1: "0,null", 2: "1,null"}
