@@ -196,3 +196,36 @@ def daily_top_searches(events: DataFrame, n: int = 10) -> DataFrame:
     return (daily_search_counts(events).withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= n)
             .select("day", "rank", "term", "searches"))
+
+
+# Distinct counts over classified records, without de-duplication.
+#
+# Replayed copies cannot change a distinct count, so these read the output of
+# classify_messages directly and skip the record shuffle.  They never filter
+# the classified rows (a filter would be pushed into the parse with every rule
+# inlined); the event columns of non-valid records are null, so a conditional
+# aggregate ignores them, and only the aggregate's output is filtered.
+
+
+def _visit_users() -> Column:
+    return F.when(F.col("type_id") == VISIT, F.col("user_id"))
+
+
+def daily_visitors_from_records(records: DataFrame) -> DataFrame:
+    """:func:`daily_visitors` over classified records (copies allowed)."""
+    return (records.groupBy("day").agg(F.count_distinct(_visit_users()).alias("visitors"))
+            .where(F.col("visitors") > 0))
+
+
+def daily_visitors_per_batch_from_records(records: DataFrame) -> DataFrame:
+    """:func:`daily_visitors_per_batch` over classified records (copies allowed)."""
+    batch = F.when(F.col("type_id") == VISIT, batch_start(F.col("kafka_ts")))
+    return (records.groupBy("day").agg(F.count_distinct(batch, _visit_users()).alias("visitors"))
+            .where(F.col("visitors") > 0))
+
+
+def approx_daily_visitors_from_records(records: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """:func:`approx_daily_visitors` over classified records (copies allowed)."""
+    est = F.approx_count_distinct(_visit_users(), rsd)
+    return (records.groupBy("day").agg(est.cast("double").alias("visitors"))
+            .where(F.col("visitors") > 0))

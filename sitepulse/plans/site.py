@@ -76,19 +76,25 @@ def daily_visits(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
     return m.daily_visits(_valid(spark, base, tz))
 
 
+def _records(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
+    # Classified records, copies included: for copy-insensitive distinct counts.
+    # A well-split input is parsed where it lies, with no record shuffle.
+    return ev.classify_messages(_messages(spark, base), tz)
+
+
 def daily_visitors(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
     """Exact distinct visitors per day over the whole input."""
-    return m.daily_visitors(_valid(spark, base, tz))
+    return m.daily_visitors_from_records(_records(spark, base, tz))
 
 
 def daily_visitors_per_batch(spark: SparkSession, base: str) -> DataFrame:
     """Distinct visitors per day counted within each 5-second arrival batch, summed."""
-    return m.daily_visitors_per_batch(_valid(spark, base, extra=["kafka_ts"]))
+    return m.daily_visitors_per_batch_from_records(_records(spark, base))
 
 
 def approx_daily_visitors(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct visitors per day (bounded memory)."""
-    return m.approx_daily_visitors(_valid(spark, base), rsd)
+    return m.approx_daily_visitors_from_records(_records(spark, base), rsd)
 
 
 def daily_registrations(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
