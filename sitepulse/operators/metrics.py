@@ -1,8 +1,9 @@
 """Site metrics over validated events.
 
-Every function takes the output of :func:`sitepulse.operators.events.valid_events`
-(one row per record) and
-returns a small aggregate.  Aggregations combine on the map side, so a hot key
+Most functions take the output of :func:`sitepulse.operators.events.valid_events`
+(one row per record); the ``*_from_records`` distinct counts take classified
+records with copies, which cannot change them.  Each returns a small
+aggregate.  Aggregations combine on the map side, so a hot key
 (a monitoring user, a viral article) is collapsed before the shuffle.
 """
 
