@@ -70,6 +70,8 @@ def leaderboard_refresh_stream(spark: SparkSession, base: str) -> DataFrame:
     which is the order the export wrote them in.
     """
     out = run_site_metrics(spark, base)
+    # A replay may end within the hour after the last refresh: export what it ended with.
+    sm.export_boards(spark, out, 10)
     boards = []
     for name in ("articles", "searches"):
         lines = spark.read.text(f"{out}/{sm.BOARDS}/{name}")

@@ -7,11 +7,10 @@ Design:
 
 * Validation is the narrow per-row transform of
   :func:`sitepulse.operators.events.classify_messages`.
-* Replayed records are removed with ``dropDuplicatesWithinWatermark`` on the
-  record key; copies carry their record's arrival time, so the state only
-  needs to live for ``dedup_delay`` of arrival time, not forever.  Records
-  are hashed by key before parsing, which is the shuffle the de-duplication
-  needs anyway.
+* Replayed records are removed by record key, however late they come and in
+  whatever order partitions are read.  The keys seen so far stay in RocksDB
+  on the executors' disks, so this state grows with the number of records.
+  Records are parsed where they are read; only parsed columns are shuffled.
 * Each micro-batch writes three delta tables to ``<out>/<name>/batch_id=<n>``
   in overwrite mode, so a replayed batch replaces its own output:
 
@@ -48,15 +47,15 @@ from sitepulse.operators.leaderboards import leaderboard_line, top_n
 from sitepulse.sinks.files import write_lines
 from sitepulse.sinks.tables import write_unit
 
-DELTAS, VISITOR_DAYS, QUARANTINE, BOARDS, SNAPSHOT = (
-    "deltas", "visitor_days", "quarantine", "leaderboards", "snapshot")
+DELTAS, VISITOR_DAYS, QUARANTINE, BOARDS, SNAPSHOT, VISITOR_SNAPSHOT = (
+    "deltas", "visitor_days", "quarantine", "leaderboards", "snapshot", "visitor_snapshot")
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass
 class SiteStreamConfig:
     out_dir: str
     checkpoint: str
-    dedup_delay: str = "1 day"
     refresh_seconds: float = 3600.0
     top_n: int = 10
     tz: str = "UTC"
@@ -100,6 +99,23 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _since_snapshot(spark: SparkSession, out_dir: str, log: str, snapshot: str) -> tuple[DataFrame | None, DataFrame | None]:
+    """The newest snapshot of a log, and the log's later batches."""
+    rows, snapshots = _read_or_none(spark, f"{out_dir}/{log}"), _read_or_none(spark, f"{out_dir}/{snapshot}")
+    if snapshots is None:
+        return None, rows
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    later = None if rows is None else rows.where(F.col("batch_id") > F.lit(upto))
+    return snapshots.where(F.col("upto") == F.lit(upto)).drop("upto"), later
+
+
+def _visitor_days(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Distinct (day, user_id) pairs of all batches."""
+    parts = [p.select("day", "user_id") for p in _since_snapshot(spark, out_dir, VISITOR_DAYS, VISITOR_SNAPSHOT)
+             if p is not None]
+    return None if not parts else (parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])).distinct()
+
+
 def read_site_counters(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current counter store of a site metrics run.
 
@@ -108,21 +124,16 @@ def read_site_counters(spark: SparkSession, out_dir: str) -> DataFrame:
     visitor-day pairs; the five totals are folded from those and are always
     present.
     """
-    deltas = _read_or_none(spark, f"{out_dir}/{DELTAS}")
-    pairs = _read_or_none(spark, f"{out_dir}/{VISITOR_DAYS}")
-    snapshots = _read_or_none(spark, f"{out_dir}/{SNAPSHOT}")
+    snapshot, deltas = _since_snapshot(spark, out_dir, DELTAS, SNAPSHOT)
+    pairs = _visitor_days(spark, out_dir)
     schema = "store string, row_key string, qualifier string, count bigint"
     keyed = spark.createDataFrame([], schema)
-    if snapshots is not None:
-        upto = snapshots.agg(F.max("upto")).first()[0]
-        keyed = keyed.unionByName(snapshots.where(F.col("upto") == F.lit(upto))
-                                  .select("store", "row_key", "qualifier", "count"))
-        if deltas is not None:
-            deltas = deltas.where(F.col("batch_id") > F.lit(upto))
+    if snapshot is not None:
+        keyed = keyed.unionByName(snapshot.select("store", "row_key", "qualifier", "count"))
     if deltas is not None:
         keyed = c.increment_counters(keyed, deltas)
     if pairs is not None:
-        distinct = (pairs.groupBy("day").agg(F.count_distinct("user_id").alias("count"))
+        distinct = (pairs.groupBy("day").agg(F.count("user_id").alias("count"))
                     .select(F.lit("visit").alias("store"), F.col("day").alias("row_key"),
                             F.lit(c.DISTINCT).alias("qualifier"), F.col("count").cast("bigint")))
         keyed = keyed.unionByName(distinct)
@@ -134,7 +145,7 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def compact_site_counters(spark: SparkSession, out_dir: str) -> None:
-    """Fold the additive delta log into a snapshot (a roll-up for long runs).
+    """Fold the delta log and the visitor pairs into snapshots (a roll-up for long runs).
 
     Snapshots are versioned by the last batch id they include,
     ``snapshot/upto=<n>``; readers take the newest and add only later
@@ -148,6 +159,7 @@ def compact_site_counters(spark: SparkSession, out_dir: str) -> None:
     current = (read_site_counters(spark, out_dir).where(F.col("qualifier") == c.COUNT)
                .where(~((F.col("store") == "total") & F.col("row_key").isin(*m.TOTAL_NAMES))))
     current.write.mode("overwrite").parquet(f"{out_dir}/{SNAPSHOT}/upto={upto}")
+    _visitor_days(spark, out_dir).write.mode("overwrite").parquet(f"{out_dir}/{VISITOR_SNAPSHOT}/upto={upto}")
 
 
 def export_boards(spark: SparkSession, out_dir: str, n: int) -> DataFrame:
@@ -187,7 +199,6 @@ def make_batch_writer(spark: SparkSession, cfg: SiteStreamConfig):
         batch.persist()
         try:
             if batch.isEmpty():
-                # A no-data batch only advances the watermark: nothing to write.
                 return
             write_unit(batch.where(F.col("status") == "rejected").select(*ev.RECORD_KEY, "value", "reason"),
                        f"{cfg.out_dir}/{QUARANTINE}", "batch_id", batch_id)
@@ -210,43 +221,36 @@ def make_batch_writer(spark: SparkSession, cfg: SiteStreamConfig):
     return process
 
 
-def validated_stream(messages: DataFrame, dedup_delay: str = "1 day", tz: str = "UTC") -> DataFrame:
-    """Classified records, each record key once (copies within the delay).
-
-    Records are hash-partitioned by their key before parsing: the
-    de-duplication state needs exactly that partitioning, so the shuffle is
-    one the query makes anyway, and the JSON parse then runs spread over all
-    state partitions instead of in the source's tasks.
-    """
-    spark = messages.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = messages.repartition(partitions, *ev.RECORD_KEY)
-    classified = ev.classify_messages(keyed, tz).select(
-        *ev.RECORD_KEY, "kafka_ts", "status", "reason",
+def validated_stream(messages: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Classified records, each record key once."""
+    classified = ev.classify_messages(messages, tz).select(
+        *ev.RECORD_KEY, "status", "reason",
         F.when(F.col("status") == "rejected", F.col("value")).alias("value"),
         *ev.EVENT_COLUMNS)
-    return (classified.withWatermark("kafka_ts", dedup_delay)
-            .dropDuplicatesWithinWatermark(ev.RECORD_KEY))
+    return classified.dropDuplicates(ev.RECORD_KEY)
 
 
 def start_site_metrics(spark: SparkSession, messages: DataFrame, cfg: SiteStreamConfig,
                        trigger: dict | None = None) -> StreamingQuery:
     """Start the stream; ``trigger`` defaults to a 5-second processing time.
 
-    With ``cfg.state_partitions`` the query is planned with that many shuffle
-    partitions; a started query keeps its own copy of the session settings,
-    so the session's value is restored right after the start.
+    The query keeps its state in RocksDB and, with ``cfg.state_partitions``,
+    is planned with that many shuffle partitions; a started query keeps its own
+    copy of the session settings, so they are restored right after the start.
     """
     trigger = trigger or {"processingTime": "5 seconds"}
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
+    own = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
     if cfg.state_partitions:
-        spark.conf.set(key, str(cfg.state_partitions))
+        own["spark.sql.shuffle.partitions"] = str(cfg.state_partitions)
+    previous = {key: spark.conf.get(key) for key in own}
+    for key, value in own.items():
+        spark.conf.set(key, value)
     try:
-        return (validated_stream(messages, cfg.dedup_delay, cfg.tz).writeStream
+        return (validated_stream(messages, cfg.tz).writeStream
                 .foreachBatch(make_batch_writer(spark, cfg))
                 .option("checkpointLocation", cfg.checkpoint)
                 .trigger(**trigger)
                 .start())
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
