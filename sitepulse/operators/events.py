@@ -43,10 +43,11 @@ OUTCOMES = [VALID, DROPPED, UNPARSABLE, BAD_TYPE_ID, MISSING_FIELD, BAD_FIELD]
 
 EVENT_FIELDS = ["type_id", "timestamp", "user_id", "article_id", "search_content"]
 _CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = ", ".join(f"`{f}` variant" for f in EVENT_FIELDS) + f", {_CORRUPT} string"
+_FIELD_KINDS = ", ".join(f"`{f}`: variant" for f in EVENT_FIELDS)
 JSON_OPTIONS = {
     "allowSingleQuotes": "true",
     "allowUnquotedFieldNames": "true",
+    "allowNonNumericNumbers": "false",
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
 }
@@ -80,9 +81,18 @@ def _is_scalar(kind: Column) -> Column:
     return (kind == F.lit("STRING")) | kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL(")
 
 
-def parse_json_fields(value: Column) -> Column:
-    """Lenient ``from_json`` of the event fields as variants."""
-    return F.from_json(value, _PARSE_SCHEMA, JSON_OPTIONS)
+def with_json_object(df: DataFrame, name: str, fields: str) -> DataFrame:
+    """Add the one JSON object that ``value`` holds, as a struct of ``fields``; null for anything else.
+
+    The parser stops after the first value of a text.  Inside an array that is
+    followed by another field, text behind the object, a second object or a
+    missing bracket all show.
+    """
+    wrapped = F.concat(F.lit('{"v":['), F.col("value"), F.lit('],"end":1}'))
+    parsed = F.from_json(wrapped, f"v array<struct<{fields}>>, end int, {_CORRUPT} string", JSON_OPTIONS)
+    j = F.col("_parsed")
+    whole = j[_CORRUPT].isNull() & (j["end"] == 1) & (F.size(j["v"]) == 1)
+    return df.withColumn("_parsed", parsed).withColumn(name, F.when(whole, F.get(j["v"], F.lit(0)))).drop("_parsed")
 
 
 def classify_messages(messages: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -149,15 +159,17 @@ def classify_messages(messages: DataFrame, tz: str = "UTC") -> DataFrame:
                        tid.cast("int"))
 
     def text_if(field: str, t: int) -> Column:
-        return F.when(is_valid & (tid == t), F.try_variant_get(j[field], "$", "string"))
+        # A variant keeps long integers and strings as written; other numbers are read from the text.
+        text = F.try_variant_get(j[field], "$", "string")
+        written = F.coalesce(F.get_json_object("value", f"$.{field}"), text)
+        return F.when(is_valid & (tid == t), F.when(k[field].rlike("^(DECIMAL|DOUBLE)"), written).otherwise(text))
 
     event_ms = F.when(is_valid & ts_ok, ts_val)
     parsed = (
-        messages
-        .withColumn("_j", parse_json_fields(F.col("value")))
+        with_json_object(messages, "_j", _FIELD_KINDS)
         .withColumns({f"_k_{f}": _kind(j[f]) for f in EVENT_FIELDS})
         .withColumns({
-            "_unparsable": j.isNull() | j[_CORRUPT].isNotNull(),
+            "_unparsable": j.isNull(),
             "_tid": F.try_variant_get(j["type_id"], "$", "bigint"),
             "_ts": F.try_variant_get(j["timestamp"], "$", "bigint"),
         })
@@ -176,13 +188,23 @@ def classify_messages(messages: DataFrame, tz: str = "UTC") -> DataFrame:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """Keep one row per record identity.
+    """Keep one row per record; ``df`` has the record key and columns derived from the record.
 
-    Replayed records are exact copies, so any survivor is the record.  Call
+    Replayed records are exact copies, so equal rows are one record.  Call
     this on the narrowest projection possible: it is the one shuffle of the
-    validation path, hashed on the record key, which has no hot values.
+    validation path, and comparing whole rows lets it hash instead of sort.
+    """
+    return df.distinct()
+
+
+def _records_where(classified: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Distinct records that meet a condition on their validation outcome.
+
+    The rows are dropped by a generator, not a filter: Spark would push a
+    filter into the parse and repeat it for every field the rules look at.
     """
-    return df.dropDuplicates(RECORD_KEY)
+    rows = F.when(condition, F.array(F.struct(*columns)))
+    return distinct_records(classified.select(*RECORD_KEY, F.inline(rows)))
 
 
 def message_values(messages: DataFrame) -> DataFrame:
@@ -196,16 +218,18 @@ def parse_events(messages: DataFrame) -> DataFrame:
     return distinct_records(parsed)
 
 
-def valid_events(messages: DataFrame, tz: str = "UTC", extra: list[str] | None = None) -> DataFrame:
+def valid_events(messages: DataFrame, tz: str = "UTC", extra: list[str] | None = None,
+                 types: list[int] | None = None, columns: list[str] | None = None) -> DataFrame:
     """Valid events, one row per record.
 
-    Records are de-duplicated before the validity filter on purpose: a filter
-    on a de-duplicated column cannot be pushed below the aggregate, so the
-    JSON parse runs once per row instead of once per reference in the rules.
+    Only events of ``types`` (all by default) and only ``columns`` (all event
+    columns by default) besides the record key go through the shuffle that
+    removes copies.
     """
-    cols = [*RECORD_KEY, *(extra or []), "reason", *EVENT_COLUMNS]
-    records = distinct_records(classify_messages(messages, tz).select(*cols))
-    return records.where(F.col("reason") == VALID).drop("reason")
+    wanted = F.col("reason") == VALID
+    if types is not None:
+        wanted = wanted & F.col("type_id").isin(*types)
+    return _records_where(classify_messages(messages, tz), wanted, [*(extra or []), *(columns or EVENT_COLUMNS)])
 
 
 def clean_events(messages: DataFrame) -> DataFrame:
@@ -215,19 +239,15 @@ def clean_events(messages: DataFrame) -> DataFrame:
 
 def events_of_type(messages: DataFrame, n: int = 2) -> DataFrame:
     """Valid events of one ``type_id``; empty for tags outside 0-3."""
-    return clean_events(messages).where(F.col("type_id") == F.lit(n))
+    return valid_events(messages, types=[n])
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Rejected records, once each, with their text and the first failing rule.
 
-    Only rejected rows keep their text before the de-duplication shuffle, so
-    the shuffle carries the raw value of the few rejects, not of every record.
+    Only rejected rows reach the shuffle that removes copies.
     """
-    rejected = F.col("status") == "rejected"
-    classified = classify_messages(messages).select(
-        *RECORD_KEY, "status", F.when(rejected, F.col("value")).alias("value"), "reason")
-    return distinct_records(classified).where(F.col("status") == "rejected").drop("status")
+    return _records_where(classify_messages(messages), F.col("status") == "rejected", ["value", "reason"])
 
 
 def reject_counts_by_reason(messages: DataFrame) -> DataFrame:
@@ -253,17 +273,15 @@ def project_json_fields(messages: DataFrame,
     Records whose value is not a JSON object are left out.
     """
     names = list(dict.fromkeys(fields))
-    schema = ", ".join(f"`{f.replace('`', '``')}` string" for f in names) + f", {_CORRUPT} string"
+    schema = ", ".join(f"`{f.replace('`', '``')}`: string" for f in names)
     # JSON names are matched exactly by the parser; the parsed struct is then
     # renamed by position, so names differing only in case stay apart.
-    positional = "struct<" + ", ".join(f"f{i}: string" for i in range(len(names) + 1)) + ">"
-    j = F.from_json(F.col("value"), schema, JSON_OPTIONS).cast(positional)
-    parsed = messages.select(*RECORD_KEY, j.alias("_j"))
+    positional = "struct<" + ", ".join(f"f{i}: string" for i in range(len(names))) + ">"
+    parsed = with_json_object(messages, "_j", schema).select(*RECORD_KEY, F.col("_j").cast(positional).alias("_j"))
     slot = {name: i for i, name in enumerate(names)}
     line = F.concat_ws(",", *[F.coalesce(F.col("_j")[f"f{slot[f]}"], F.lit("null")) for f in fields])
-    is_object = F.col("_j").isNotNull() & F.col("_j")[f"f{len(names)}"].isNull()
-    records = distinct_records(parsed.select(*RECORD_KEY, F.when(is_object, line).alias("line")))
-    return records.where(F.col("line").isNotNull())
+    lines = parsed.select(*RECORD_KEY, F.when(F.col("_j").isNotNull(), line).alias("line"))
+    return _records_where(lines, F.col("line").isNotNull(), ["line"])
 
 
 def encode_events(events: DataFrame) -> DataFrame:

@@ -123,12 +123,16 @@ def total_visitor_days(events: DataFrame, mode: str = "exact") -> DataFrame:
     ``mode`` is ``exact`` (distinct per day) or ``per_batch`` (distinct per
     day and 5-second batch).
     """
-    if mode == "exact":
-        daily = daily_visitors(events)
-    elif mode == "per_batch":
-        daily = daily_visitors_per_batch(events)
-    else:
+    return _visitor_day_total(_by_mode(mode, daily_visitors, daily_visitors_per_batch)(events))
+
+
+def _by_mode(mode: str, exact, per_batch):
+    if mode not in ("exact", "per_batch"):
         raise ValueError(f"mode must be 'exact' or 'per_batch', not {mode!r}")
+    return exact if mode == "exact" else per_batch
+
+
+def _visitor_day_total(daily: DataFrame) -> DataFrame:
     return _single_total(F.sum("visitors"), TOTAL_VISIT_DISTINCT, daily)
 
 
@@ -230,3 +234,9 @@ def approx_daily_visitors_from_records(records: DataFrame, rsd: float = 0.01) ->
     est = F.approx_count_distinct(_visit_users(), rsd)
     return (records.groupBy("day").agg(est.cast("double").alias("visitors"))
             .where(F.col("visitors") > 0))
+
+
+def total_visitor_days_from_records(records: DataFrame, mode: str = "exact") -> DataFrame:
+    """:func:`total_visitor_days` over classified records (copies allowed)."""
+    daily = _by_mode(mode, daily_visitors_from_records, daily_visitors_per_batch_from_records)
+    return _visitor_day_total(daily(records))

@@ -25,7 +25,7 @@ def _valid(spark: SparkSession, base: str, tz: str = "UTC", **kw) -> DataFrame:
 
 def message_values(spark: SparkSession, base: str) -> DataFrame:
     """Payload text of every site message as delivered, copies included."""
-    return ev.message_values(_messages(spark, base))
+    return ev.message_values(read_table(spark, base, SITE_MESSAGES))
 
 
 def parse_events(spark: SparkSession, base: str) -> DataFrame:
@@ -73,7 +73,7 @@ def message_publish(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_visits(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
     """Valid visits per day of the event timestamp (late events count toward their own day)."""
-    return m.daily_visits(_valid(spark, base, tz))
+    return m.daily_visits(_valid(spark, base, tz, types=[m.VISIT], columns=["type_id", "day"]))
 
 
 def _records(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
@@ -99,93 +99,92 @@ def approx_daily_visitors(spark: SparkSession, base: str, rsd: float = 0.01) ->
 
 def daily_registrations(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
     """Registrations per day."""
-    return m.daily_registrations(_valid(spark, base, tz))
+    return m.daily_registrations(_valid(spark, base, tz, types=[m.REGISTRATION], columns=["type_id", "day"]))
 
 
 def daily_article_views(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
     """Article views per day and article."""
-    return m.daily_article_views(_valid(spark, base, tz))
+    return m.daily_article_views(_valid(spark, base, tz, types=[m.ARTICLE_VIEW], columns=["type_id", "day", "article_id"]))
 
 
 def article_views(spark: SparkSession, base: str) -> DataFrame:
     """All-time views per article."""
-    return m.article_views(_valid(spark, base))
+    return m.article_views(_valid(spark, base, types=[m.ARTICLE_VIEW], columns=["type_id", "article_id"]))
 
 
 def search_counts(spark: SparkSession, base: str) -> DataFrame:
     """All-time searches per exact term."""
-    return m.search_counts(_valid(spark, base))
+    return m.search_counts(_valid(spark, base, types=[m.SEARCH], columns=["type_id", "search_content"]))
 
 
 def daily_search_counts(spark: SparkSession, base: str) -> DataFrame:
     """Searches per day and exact term (searches with a timestamp only)."""
-    return m.daily_search_counts(_valid(spark, base))
+    return m.daily_search_counts(_valid(spark, base, types=[m.SEARCH], columns=["type_id", "day", "search_content"]))
 
 
 def total_visits(spark: SparkSession, base: str) -> DataFrame:
     """All-time valid visits under the key total_visit."""
-    return m.total_visits(_valid(spark, base))
+    return m.total_visits(_valid(spark, base, types=[m.VISIT], columns=["type_id"]))
 
 
 def total_visitor_days(spark: SparkSession, base: str, mode: str = "exact") -> DataFrame:
     """Sum of daily distinct visitor counts under total_visit_distinct."""
-    extra = ["kafka_ts"] if mode == "per_batch" else None
-    return m.total_visitor_days(_valid(spark, base, extra=extra), mode)
+    return m.total_visitor_days_from_records(_records(spark, base), mode)
 
 
 def total_registrations(spark: SparkSession, base: str) -> DataFrame:
     """All-time registrations under the key total_register."""
-    return m.total_registrations(_valid(spark, base))
+    return m.total_registrations(_valid(spark, base, types=[m.REGISTRATION], columns=["type_id"]))
 
 
 def total_article_views(spark: SparkSession, base: str) -> DataFrame:
     """All-time article views under the key total_active."""
-    return m.total_article_views(_valid(spark, base))
+    return m.total_article_views(_valid(spark, base, types=[m.ARTICLE_VIEW], columns=["type_id"]))
 
 
 def total_searches(spark: SparkSession, base: str) -> DataFrame:
     """All-time searches under the key total_search."""
-    return m.total_searches(_valid(spark, base))
+    return m.total_searches(_valid(spark, base, types=[m.SEARCH], columns=["type_id"]))
 
 
 def metric_totals(spark: SparkSession, base: str) -> DataFrame:
     """The five all-time site totals in one table."""
-    return m.metric_totals(_valid(spark, base))
+    return m.metric_totals(_valid(spark, base, columns=["type_id", "day", "user_id"]))
 
 
 def daily_site_report(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
     """Per day: visits, exact distinct visitors, registrations and article views."""
-    return m.daily_site_report(_valid(spark, base, tz))
+    return m.daily_site_report(_valid(spark, base, tz, types=[m.VISIT, m.REGISTRATION, m.ARTICLE_VIEW], columns=["type_id", "day", "user_id"]))
 
 
 def late_event_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per day and type: events, and those that arrived on a later UTC day."""
-    return m.late_event_counts(_valid(spark, base, extra=["kafka_ts"]))
+    return m.late_event_counts(_valid(spark, base, extra=["kafka_ts"], types=[m.VISIT, m.REGISTRATION, m.ARTICLE_VIEW], columns=["type_id", "day"]))
 
 
 def daily_top_articles(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The N most viewed articles of each day."""
-    return m.daily_top_articles(_valid(spark, base), n)
+    return m.daily_top_articles(_valid(spark, base, types=[m.ARTICLE_VIEW], columns=["type_id", "day", "article_id"]), n)
 
 
 def daily_top_searches(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The N most searched terms of each day."""
-    return m.daily_top_searches(_valid(spark, base), n)
+    return m.daily_top_searches(_valid(spark, base, types=[m.SEARCH], columns=["type_id", "day", "search_content"]), n)
 
 
 def top_articles(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The N most viewed articles of all time (the article leaderboard)."""
-    return lb.top_articles(_valid(spark, base), n)
+    return lb.top_articles(_valid(spark, base, types=[m.ARTICLE_VIEW], columns=["type_id", "article_id"]), n)
 
 
 def top_searches(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The N most searched terms of all time (the search leaderboard)."""
-    return lb.top_searches(_valid(spark, base), n)
+    return lb.top_searches(_valid(spark, base, types=[m.SEARCH], columns=["type_id", "search_content"]), n)
 
 
 def daily_visits_and_visitors(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
     """Visits and exact distinct visitors per day, as ``day, visits, visitors``."""
-    report = m.daily_site_report(_valid(spark, base, tz))
+    report = m.daily_site_report(_valid(spark, base, tz, types=[m.VISIT, m.REGISTRATION, m.ARTICLE_VIEW], columns=["type_id", "day", "user_id"]))
     return report.where(F.col("visits") > 0).select("day", "visits", "visitors")
 
 

@@ -50,20 +50,26 @@ def stream_table(spark: SparkSession, base: str, name: str, schema: StructType |
     return reader.parquet(_stream_glob(path))
 
 
+#: Session setting with the number of tasks to spread a scan over.
+SCAN_TASKS = "spark.sitepulse.scanTasks"
+
+
 def spread_if_undersplit(df: DataFrame, keys: list[str] | None = None,
                          min_partitions: int | None = None) -> DataFrame:
     """Hash the rows over ``min_partitions`` tasks when the scan has fewer.
 
-    For CPU-heavy per-row work (JSON parsing) over a table stored as a few
-    large row groups.  A large table already splits into far more partitions
-    than the cluster has cores, so this adds no shuffle there; the check only
-    plans the scan, it runs no job.  Hashing on ``keys`` (rather than
+    For CPU-heavy per-row work (JSON parsing) over a small table stored as a
+    few large row groups.  Off unless ``min_partitions`` or the session
+    setting ``spark.sitepulse.scanTasks`` names a number, because it shuffles
+    the raw rows; the check only plans the scan, it runs no job.  Hashing on ``keys`` (rather than
     round-robin, which sorts rows to stay deterministic on retry) also
     satisfies a later aggregation on the same keys, which then needs no
     shuffle of its own.
     """
+    target = min_partitions or int(df.sparkSession.conf.get(SCAN_TASKS, "0"))
+    if not target:
+        return df
     try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
     except Exception:
         # Sessions without RDD access (Spark Connect) plan the scan remotely.

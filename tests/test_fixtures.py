@@ -97,6 +97,10 @@ IRREGULAR = [
     ('{"type_id":0,"user_id":true,"timestamp":1}', "bad_field"),
     ('[{"type_id":0}]', "unparsable"),
     ("not json", "unparsable"),
+    ('{"type_id":1,"timestamp":5} xyz', "unparsable"),
+    ('{"type_id":1,"timestamp":5}{"type_id":1,"timestamp":5}', "unparsable"),
+    ('{"type_id":1,"timestamp":5},{"type_id":1,"timestamp":5}', "unparsable"),
+    ('{"type_id":0,"user_id":NaN,"timestamp":5}', "unparsable"),
     ("", "unparsable"),
     ("   ", "unparsable"),
     (None, "unparsable"),
@@ -120,6 +124,9 @@ def test_ids_compare_as_decoded_text(spark):
                             '{"type_id":2,"article_id":"1","timestamp":1}',
                             '{"type_id":2,"article_id":"001","timestamp":1}'])
     assert sorted(metrics.article_views(events.valid_events(msgs)).collect()) == [("001", 1), ("1", 2)]
+    written = ["1.0", "9" * 42, "9007199254740993"]
+    msgs = messages(spark, [f'{{"type_id":2,"article_id":{n},"timestamp":1}}' for n in written])
+    assert {r.article_id for r in events.clean_events(msgs).collect()} == set(written)
 
 
 TOKENS = [("a b a", ["a", "b", "a"]), ("a  b", ["a", "", "b"]), (" a", ["", "a"]), ("a  ", ["a"]),
@@ -149,21 +156,22 @@ def test_batch_and_running_word_counts(spark):
 
 def test_decode_bodies(spark):
     # Made-up agent bodies: control bytes, CR/LF, an invalid byte, an empty body.
-    bodies = [b"\t a b\r\n", b"\x01x\xffy  \n", b"", b"\xe4\xb8\xad\xe6\x96\x87"]
+    bodies = [b"\t a b\r\n", b"\x01x\xffy  \n", b"", "Łódź".encode(), b"\xe4\xb8", b"a\xf0\x9f\x98", b"\xc3\xa9\xa9 \xed\xa0\x80",
+              "a \u2028".encode()]
     df = spark.createDataFrame([(i, bytearray(b)) for i, b in enumerate(bodies)], "event_id long, body binary")
     got = {r.event_id: r.line for r in text.decode_bodies(df).collect()}
-    assert got == {0: "a b", 1: "x�y", 2: "", 3: "中文"}
+    assert got == {0: "a b", 1: "x�y", 2: "", 3: "Łódź", 4: "��", 5: "a���", 6: "é� ���", 7: "a \u2028"}
 
 
 @pytest.mark.parametrize("sep", [",", " "])
 def test_blacklist(spark, sep):
-    raw = ["1,zs", "2,ls,x", "3,ww", "3,ww", "4,ZS", "zs,ww", "5", "", "6, zs"]
+    raw = ["1,mallory", "2,trudy,login", "3,bob", "3,bob", "4,MALLORY", "mallory,bob", "5", "", "6, mallory"]
     lines = spark.createDataFrame([(i, v.replace(",", sep)) for i, v in enumerate(raw)], "line_id long, value string")
-    names = spark.createDataFrame([("zs",), ("ls",), (None,), ("zs",)], "name string")
+    names = spark.createDataFrame([("mallory",), ("trudy",), (None,), ("mallory",)], "name string")
     kept = [r.line_id for r in text.filter_blacklist(lines, names, sep).orderBy("line_id").collect()]
     assert kept == [2, 3, 4, 5, 6, 7, 8]
     hits = sorted(text.blacklist_hits(lines, names, sep).collect())
-    assert hits == [("ls", 1), ("zs", 1)]
+    assert hits == [("mallory", 1), ("trudy", 1)]
 
 
 def test_counter_operations(spark):
@@ -182,13 +190,13 @@ def test_counter_operations(spark):
 
 
 def test_cells(spark):
-    lines = spark.createDataFrame([(1, "004,shanghai,25,jone"), (2, "005,x"), (3, ",a,b,c"), (4, "004,beijing,26,jone,zz")],
+    lines = spark.createDataFrame([(1, "r7,Oslo,41,ingrid"), (2, "r8,x"), (3, ",a,b,c"), (4, "r7,Turku,42,ingrid,more")],
                                   "line_id long, value string")
     rows = sorted(cells.bulk_load(lines).collect())
-    assert rows == [("004", "beijing", "26", "jone"), ("005", "x", None, None)]
+    assert rows == [("r7", "Turku", "42", "ingrid"), ("r8", "x", None, None)]
     spec = sorted(cells.spec_cell_load(lines, "rowkey,info:value,info:region,info:namespace").collect())
-    assert spec == [("004", "info", "namespace", "jone"), ("004", "info", "region", "26"),
-                    ("004", "info", "value", "beijing"), ("005", "info", "value", "x")]
+    assert spec == [("r7", "info", "namespace", "ingrid"), ("r7", "info", "region", "42"),
+                    ("r7", "info", "value", "Turku"), ("r8", "info", "value", "x")]
     muts = spark.createDataFrame([
         (1, "004", "info", "region", "25", "put"), (2, "004", "info", "value", "sh", "put"),
         (3, "004", "info", "region", None, "delete"), (4, "006", "info", "city", None, "delete"),
@@ -203,11 +211,11 @@ def test_cells(spark):
 
 
 def test_collect_values(spark):
-    names = ["spark", "hadoop", "hive", "hbase", "phoenix", "clickhouse", "kafka"]
+    names = ["walnut", "oak", "birch", "", "rowan", "oak"]
     lines = spark.createDataFrame([(i, f"{i},c,1,{n}") for i, n in enumerate(names)] + [(99, "x,c,1")],
                                   "line_id long, value string")
     assert cells.collect_values(lines).collect() == [("c", sorted(names))]
-    assert cells.collect_values(lines, "o").collect() == [("c", ["clickhouse", "hadoop", "phoenix"])]
+    assert cells.collect_values(lines, "o").collect() == [("c", ["oak", "oak", "rowan"])]
     assert cells.collect_values(lines, "qq").collect() == [("c", [])]
 
 

@@ -66,6 +66,18 @@ def test_bucketed_messages_deduplicate_without_shuffle(spark, sf001, scratch):
     spark.sql("DROP TABLE messages_by_record")
 
 
+@pytest.mark.parametrize("name", ["daily_visits", "top_articles", "events_of_type", "total_searches", "parse_events",
+                                  "daily_site_report", "reject_counts_by_reason"])
+def test_site_jobs_parse_once_and_hash(spark, sf001, name):
+    df = job(name)(spark, sf001)
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    text = plan(df)
+    assert "SortAggregate" not in text, text
+    if name not in ("parse_events", "reject_counts_by_reason"):
+        # Rows are dropped by the generator below the first exchange.
+        assert text.rindex("Exchange hashpartitioning(") < text.index("Generate "), text
+
+
 def test_distinct_visitor_counts_skip_the_record_shuffle(spark, sf001):
     from sitepulse.operators import events, metrics
 
