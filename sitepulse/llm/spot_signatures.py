@@ -29,7 +29,9 @@ le la les de des un une et en est que qui dans pour par sur pas au du il
 el los las del y una por con para se su al lo como más""".encode().split())
 CHAIN = 2
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-MARKS = b".,;:!?\"'()"
+MARKS = b".,;:!?\"'()#*$%&|<>"
+#: Words of this length count as common too, so that tables and other languages have spots.
+ALSO_COMMON = 7
 
 
 def signatures(text: str) -> np.ndarray:
@@ -42,6 +44,7 @@ def signatures(text: str) -> np.ndarray:
     content = [word for word in words if word not in COMMON]
     spots = [i for i, word in enumerate(words) if word in COMMON]
     chains = {b" ".join((words[i], *content[i - k:i - k + CHAIN])) for k, i in enumerate(spots)}
+    chains.update(b" ".join(content[i:i + 1 + CHAIN]) for i, word in enumerate(content) if len(word) == ALSO_COMMON)
     if content:
         chains.add(b" ".join((b"", *content[:CHAIN])))
     return np.unique(np.array([xxhash.xxh32_intdigest(c) for c in chains], "<u4"))
