@@ -16,11 +16,11 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from sitepulse.llm.frames import documents, fields, map_batches, texts_of, written
+from sitepulse.llm.frames import documents, fields, map_batches, texts_of
 
 #: Common words of English, German, French and Spanish.
 COMMON = frozenset("""the a an of and to in is it that for on with as was are by this be at from or not
@@ -93,45 +93,49 @@ def compare_with_next(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     same id by their text), and the first follows the last.  In the edited text the
     last third is replaced by as much of the start of the next document.
     """
+    # A fixed number of parts: both readers of the shuffled rows must see the same ones.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (df.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-               .repartitionByRange(F.col("doc_id").desc()).sortWithinPartitions(F.col("doc_id").desc(), "text"))
-    # The last document of a part waits for the first of the next part; both leave their texts behind.
-    out = fields(COMPARED + ", part int, first_text string, last_text string")
-    schema = to_arrow_schema(out)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, last, rows = TaskContext.get().partitionId(), None, []
-        nothing = (None,) * 6
+               .repartitionByRange(parts, F.col("doc_id").desc()).sortWithinPartitions(F.col("doc_id").desc(), "text"))
+    out, ends = fields(COMPARED), fields("part int, doc_id long, first_text string, last_text string")
+    out_schema, ends_schema = to_arrow_schema(out), to_arrow_schema(ends)
+
+    def table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+    def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each document of a part but the last, which has no next one there."""
+        last = None
         for batch in batches:
+            rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), texts_of(batch, "text")):
                 own = signatures(text)
-                rows.append((*_compared(*last, text, own), None, None, None) if last else
-                            (None, *nothing, part, text, None))
+                if last:
+                    rows.append(_compared(*last, text, own))
                 last = doc_id, text, own
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-            rows = []
-        if last:
-            row = (last[0], *nothing, part, None, last[1])
-            yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
+            if rows:
+                yield table(rows, out_schema)
 
-    rows = written(map_batches(ordered, run, out), "compared")
-    first = rows.where(F.col("first_text").isNotNull()).select("part", "first_text")
-    parts = sorted(r.part for r in first.select("part").collect())  # one for each task at most
-    order = df.sparkSession.createDataFrame(list(zip(parts, parts[1:] + parts[:1])), "part int, next_part int")
-    waiting = (rows.where(F.col("last_text").isNotNull()).select("doc_id", "part", "last_text").join(order, "part")
-               .join(first.withColumnRenamed("part", "next_part"), "next_part").select("doc_id", "last_text", "first_text"))
-
-    compared = fields(COMPARED)
-    kind = to_arrow_schema(compared)
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def outer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The first and the last text of a part."""
+        first = last = None
         for batch in batches:
-            done = [_compared(doc_id, text, signatures(text), following, signatures(following))
-                    for doc_id, text, following in zip(*(c.to_pylist() for c in batch.columns))]
-            if done:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*done), kind)], schema=kind)
+            if batch.num_rows:
+                first = batch.column(1)[0].as_py() if first is None else first
+                last = batch.column(0)[-1].as_py(), batch.column(1)[-1].as_py()
+        if last:
+            yield table([(TaskContext.get().partitionId(), last[0], first, last[1])], ends_schema)
 
-    return rows.where(F.col("part").isNull()).select(*compared.names).unionByName(map_batches(waiting, finish, compared))
+    def between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield table([_compared(doc_id, text, signatures(text), following, signatures(following))
+                             for doc_id, text, following in zip(*(c.to_pylist() for c in batch.columns))], out_schema)
+
+    by_part = Window.orderBy("part")  # one row for each part
+    following = F.coalesce(F.lead("first_text").over(by_part), F.first("first_text").over(by_part))
+    last = map_batches(ordered, outer, ends).select("doc_id", "last_text", following.alias("first_text"))
+    return map_batches(ordered, within, out).unionByName(map_batches(last.repartition("doc_id"), between, out))
 
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
