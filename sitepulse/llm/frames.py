@@ -17,6 +17,8 @@ from sitepulse.session import new_run_dir
 from sitepulse.sources.tables import read_table
 
 DOCUMENTS = "documents"
+#: Texts handled together: their words take far more memory than the texts.
+TEXTS_AT_ONCE = 1_024
 
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
@@ -42,6 +44,12 @@ def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterato
     return df.mapInArrow(run, schema)
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = TEXTS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``."""
+    for batch in batches:
+        yield from (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
+
+
 def texts_of(batch: pa.RecordBatch, column: str) -> list[str]:
     """The texts of a batch, with the empty text for null."""
     return [text or "" for text in batch.column(batch.schema.get_field_index(column)).to_pylist()]
@@ -64,7 +72,7 @@ def with_columns(df: DataFrame, text_col: str, added: str,
     width = len(kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             columns = [batch.column(i).cast(arrow.field(i).type) for i in range(width)]
             values = compute(texts_of(batch, text_col))
             columns += [pa.array(v, type=arrow.field(width + i).type) for i, v in enumerate(values)]

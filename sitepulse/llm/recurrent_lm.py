@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from sitepulse.llm.frames import documents, fields, map_batches, texts_of, written
+from sitepulse.llm.frames import documents, fields, map_batches, small_batches, texts_of, written
 
 #: Every tenth document (by the CRC-32 of its id) is held out of counts and fit.
 HELD_OUT = 10
@@ -35,6 +35,7 @@ SMOOTHING = 0.1
 #: Stands for the end of a document; no word holds white space.
 END = b"\n"
 WORDS_AT_ONCE = 1_000_000
+TEXTS_AT_ONCE = 2_048
 
 
 def words_of(text: str) -> list[bytes]:
@@ -292,7 +293,7 @@ def log_likelihoods(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
         log_count = {word: float(np.log10(n + SMOOTHING)) for word, n in count.items()}
         # Inside an open class counts decide; for the closed words the model has it all.
         open_count = {word: 0.0 if word in vocabulary.closed else value for word, value in log_count.items()}
-        for batch in batches:
+        for batch in small_batches(batches, TEXTS_AT_ONCE):
             texts, units = list(map(words_of, texts_of(batch, "text"))), []
             rare, base, score = [], [], []
             for words in texts:

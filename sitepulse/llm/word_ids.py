@@ -21,7 +21,7 @@ SPACED_WORD = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 WORD = re.compile(f"[^{WHITE}]+")
 PLAIN = re.compile(r" ?[A-Za-z]+")
 
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 1_000_000
 LONGEST_CACHED = 48
 
 
