@@ -84,7 +84,8 @@ def with_verdicts(measured: DataFrame, host_col: str = "source", max_host_rate:
     not rejected.  One without a host is judged by its text alone.
     ``measured`` is read twice, so pass rows that have been written.
     """
-    rates = host_rates(measured, host_col).select("host", "host_rate")
+    # Written, so that Spark knows their size and need not shuffle the documents to join a few hosts.
+    rates = written(host_rates(measured, host_col).select("host", "host_rate"), "host-rates")
     kept = ~F.col("base_failed") & (F.coalesce(F.col("host_rate"), F.lit(0.0)) <= max_host_rate)
     rest = measured.drop("host", "host_rate", "kept") if host_col not in ("host", "host_rate", "kept") else measured
     return rest.join(rates, rest[host_col] == rates["host"], "left").drop(rates["host"]).withColumn("kept", kept)
