@@ -5,7 +5,8 @@ shorter than a window.  For the left-over pieces of some ten thousand documents
 at a time, combinations of two or three lengths that fill a window exactly are
 listed, and non-negative least squares finds how often to use each so that
 together they match the histogram of lengths.  Pieces that the rounded counts
-leave out are laid end to end and cut at the windows' edges.
+leave out are laid end to end and cut at the windows' edges; what is left of
+them goes to sequences whose lengths are powers of two, so none needs padding.
 """
 
 from __future__ import annotations
@@ -77,7 +78,6 @@ class Packer:
 
     def __init__(self, window: int = WINDOW):
         self.window, self.sequences = window, 0
-        self.open, self.filled = -1, window
 
     def whole(self) -> int:
         """The number of a new sequence that one piece fills."""
@@ -85,7 +85,10 @@ class Packer:
         return self.sequences - 1
 
     def place(self, lengths: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
-        """Places for pieces shorter than a window: piece, its part's start and length, sequence, offset."""
+        """Places for pieces shorter than a window: piece, its part's start and length, sequence, offset.
+
+        Every sequence is full: a window long, or at the end a smaller power of two.
+        """
         waiting = defaultdict(list)
         for piece, length in enumerate(lengths):
             waiting[length].append(piece)
@@ -102,15 +105,18 @@ class Packer:
                 for length in combo:
                     yield waiting[length].pop(), 0, length, sequence, offset
                     offset += length
+        rest = sum(length * len(pieces) for length, pieces in waiting.items())
+        sequence = room = offset = 0
         for length in sorted(waiting, reverse=True):
             for piece in waiting[length]:
                 start = 0
                 while start < length:
-                    if self.filled == self.window:
-                        self.open, self.filled = self.whole(), 0
-                    part = min(length - start, self.window - self.filled)
-                    yield piece, start, part, self.open, self.filled
-                    start, self.filled = start + part, self.filled + part
+                    if offset == room:
+                        room = self.window if rest >= self.window else 1 << rest.bit_length() - 1
+                        sequence, offset, rest = self.whole(), 0, rest - room
+                    part = min(length - start, room - offset)
+                    yield piece, start, part, sequence, offset
+                    start, offset = start + part, offset + part
 
 
 def pack(df: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
@@ -119,8 +125,9 @@ def pack(df: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", tex
 
     One row for each piece: ``start`` and ``length`` in its document,
     ``ids_crc32`` (over little-endian unsigned 32-bit ids), ``doc_tokens``, and
-    ``sequence_id`` and ``offset`` for its place.  Only the last sequence of
-    each input partition can be short.  A null or empty text is its end id;
+    ``sequence_id`` and ``offset`` for its place.  No sequence needs padding: it
+    is ``window`` long or, for the last few of some ten thousand documents, a
+    smaller power of two.  A null or empty text is its end id;
     repeated rows are packed each; other columns are left out.
     """
     out = fields(PACKED)
