@@ -6,6 +6,8 @@ Every job works on one row per record identity (replayed copies removed).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,9 +68,13 @@ def project_json_fields(spark: SparkSession, base: str,
     return ev.project_json_fields(_messages(spark, base), fields)
 
 
-def message_publish(spark: SparkSession, base: str) -> DataFrame:
-    """Valid events encoded as keyless JSON messages (see ``sinks.bus``)."""
-    return ev.encode_events(_valid(spark, base))
+def message_publish(spark: SparkSession, base: str,
+                    write: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Valid events encoded as keyless JSON messages, published by ``write`` if given (see ``sinks.bus``)."""
+    messages = ev.encode_events(_valid(spark, base))
+    if write:
+        write(messages)
+    return messages
 
 
 def daily_visits(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:

@@ -126,21 +126,23 @@ def running_word_count_updates(spark: SparkSession, base: str) -> DataFrame:
     return t.running_totals(batch_word_count(spark, base))
 
 
-def word_counts_append(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
-    """The word count table after appending every batch's counts."""
+def word_counts_append(spark: SparkSession, base: str, run_dir: str | None = None,
+                       write: ts.WriteRows | None = None) -> DataFrame:
+    """The word count table after appending every batch's counts, which ``write`` gets too."""
     out = _run_dir(spark, "word-counts-append", run_dir)
     stored = read_table(spark, base, WORDCOUNT_ROWS)
     run_available(ts.word_table_stream(_text_lines(spark, base), f"{out}/log",
-                                       f"{out}/_checkpoint", AVAILABLE_NOW, "append"))
+                                       f"{out}/_checkpoint", AVAILABLE_NOW, "append", write))
     return ts.read_word_table(spark, f"{out}/log", stored, "append")
 
 
-def word_totals_upsert(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
-    """The word count table after upserting running totals every batch."""
+def word_totals_upsert(spark: SparkSession, base: str, run_dir: str | None = None,
+                       write: ts.WriteRows | None = None) -> DataFrame:
+    """The word count table after upserting every batch's running totals, which ``write`` gets too."""
     out = _run_dir(spark, "word-totals-upsert", run_dir)
     stored = read_table(spark, base, WORDCOUNT_ROWS)
     run_available(ts.word_table_stream(_text_lines(spark, base), f"{out}/log",
-                                       f"{out}/_checkpoint", AVAILABLE_NOW, "upsert"))
+                                       f"{out}/_checkpoint", AVAILABLE_NOW, "upsert", write))
     return ts.read_word_table(spark, f"{out}/log", stored, "upsert")
 
 

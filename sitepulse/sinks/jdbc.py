@@ -1,13 +1,13 @@
 """Relational outputs through Spark's JDBC writer.
 
-Appends go through ``write.jdbc`` in batches.  An upsert writes the
-micro-batch to a staging table and merges it in one statement, whose text
-depends on the database; :func:`merge_statement` builds the standard
-``MERGE`` and the MySQL form.
+Appends go through ``write.jdbc`` in batches.  An upsert writes the rows to a
+staging table and applies them in one transaction of standard SQL.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 
 # Column types of the word count table; the word column holds any token whole.
@@ -22,33 +22,46 @@ def append_rows(df: DataFrame, url: str, table: str, properties: dict[str, str]
      .jdbc(url, table, properties=properties or {}))
 
 
-def merge_statement(table: str, staging: str, dialect: str = "standard") -> str:
-    """Statement that overwrites stored counts of staged words and inserts new ones."""
-    if dialect == "mysql":
-        return (f"INSERT INTO {table} (word, wordcount) SELECT word, wordcount FROM {staging} "
-                "ON DUPLICATE KEY UPDATE wordcount = VALUES(wordcount)")
-    return (f"MERGE INTO {table} t USING {staging} s ON t.word = s.word "
-            "WHEN MATCHED THEN UPDATE SET wordcount = s.wordcount "
-            "WHEN NOT MATCHED THEN INSERT (word, wordcount) VALUES (s.word, s.wordcount)")
+def upsert_statements(table: str, staging: str) -> list[str]:
+    """Statements that overwrite the stored counts of staged words, then insert the new words.
+
+    ``table`` needs no unique key: every stored row of a word gets its count.
+    Words are compared by the column's collation, which must tell case apart.
+    """
+    return [
+        f"UPDATE {table} SET wordcount = (SELECT s.wordcount FROM {staging} s WHERE s.word = {table}.word) "
+        f"WHERE word IN (SELECT word FROM {staging})",
+        f"INSERT INTO {table} (word, wordcount) SELECT s.word, s.wordcount FROM {staging} s "
+        f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.word = s.word)",
+    ]
 
 
-def upsert_rows(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
-                dialect: str = "standard") -> None:
-    """Stage ``df`` (``word, wordcount``) and merge it into ``table``.
+def upsert_rows(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
+    """Write the counts in ``df`` (``word, wordcount``, each word once) over those in ``table``.
 
-    The merge runs as one statement on a connection opened by the JVM's
-    JDBC driver manager; replaying it with the same rows leaves the same
-    table, since counts are overwritten, not added.
+    The rows go to a staging table of their own, which is dropped afterwards,
+    and from there to ``table`` in one transaction.  Running it again with the
+    same rows leaves the same table.
     """
-    staging = f"{table}_staging"
-    (df.write.mode("overwrite").option("createTableColumnTypes", WORDCOUNT_TYPES)
-     .jdbc(url, staging, properties=properties or {}))
+    staging = f"{table}_{uuid4().hex[:12]}"
     jvm = df.sparkSession.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in (properties or {}).items():
         props.setProperty(k, v)
+    append_rows(df, url, staging, properties)
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
-        conn.createStatement().executeUpdate(merge_statement(table, staging, dialect))
+        conn.setAutoCommit(False)
+        statement = conn.createStatement()
+        try:
+            for sql in upsert_statements(table, staging):
+                statement.executeUpdate(sql)
+            conn.commit()
+        except Exception:
+            conn.rollback()
+            raise
+        finally:
+            statement.executeUpdate(f"DROP TABLE {staging}")
+            conn.commit()
     finally:
         conn.close()

@@ -11,6 +11,8 @@ same however the input was cut into micro-batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +23,9 @@ from sitepulse.functions.text import decode_body, split_tokens
 from sitepulse.operators import text as t
 from sitepulse.sinks.tables import write_unit
 
+#: Receives the ``word, wordcount`` rows of a micro-batch and its number.
+WriteRows = Callable[[DataFrame, int], None]
+
 WORDS_VIEW = "words"
 # The per-batch SQL: count the words of the view by 5-second batch.
 BATCH_WORDS_SQL = (f"SELECT batch_start, word, count(*) AS total FROM {WORDS_VIEW} "
@@ -58,19 +63,27 @@ def read_batch_counts(spark: SparkSession, out_dir: str) -> DataFrame:
             .agg(F.sum("total").cast("bigint").alias("total")))
 
 
-def running_word_count_stream(lines: DataFrame, out_dir: str, checkpoint: str,
-                              trigger: dict) -> StreamingQuery:
+def _log_and_write(rows: DataFrame, out_dir: str, batch_id: int, write: WriteRows | None) -> None:
+    write_unit(rows, out_dir, "batch_id", batch_id)
+    if write:
+        # From the log, so that the counts are not computed a second time.
+        logged = rows.sparkSession.read.schema(rows.schema).parquet(f"{out_dir}/batch_id={batch_id}")
+        write(logged.select("word", F.col("total").cast("bigint").alias("wordcount")), batch_id)
+
+
+def running_word_count_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict,
+                              write: WriteRows | None = None) -> StreamingQuery:
     """Running count of every word, state kept in the checkpoint.
 
     A streaming aggregation in update mode: each micro-batch emits the new
-    totals of the words it changed, written to ``<out>/batch_id=<n>``.  No
-    word expires and no watermark applies.
+    totals of the words it changed, written to ``<out>/batch_id=<n>`` and
+    passed to ``write``.  No word expires and no watermark applies.
     """
     counts = (lines.select(F.explode(split_tokens(F.col("value"))).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("total")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_unit(batch, out_dir, "batch_id", batch_id)
+        _log_and_write(batch, out_dir, batch_id, write)
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(process), checkpoint, trigger)
 
@@ -82,7 +95,7 @@ def read_running_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def word_table_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict,
-                      mode: str) -> StreamingQuery:
+                      mode: str, write: WriteRows | None = None) -> StreamingQuery:
     """Keep the changes to a word count table after every micro-batch.
 
     ``mode="append"`` logs the (batch_start, word) counts of the micro-batch;
@@ -92,14 +105,17 @@ def word_table_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger:
     the cost of a batch does not grow with the table and a replayed batch
     rewrites the same rows.  :func:`read_word_table` applies the log to the
     stored table.
+
+    ``write`` also gets these rows, for example to send them to a database.
+    After a failure it can get a micro-batch again, with the same number and rows.
     """
     if mode == "append":
         def process(batch: DataFrame, batch_id: int) -> None:
-            write_unit(t.batch_word_count(batch), out_dir, "batch_id", batch_id)
+            _log_and_write(t.batch_word_count(batch), out_dir, batch_id, write)
 
         return _start(lines.writeStream.foreachBatch(process), checkpoint, trigger)
     if mode == "upsert":
-        return running_word_count_stream(lines, out_dir, checkpoint, trigger)
+        return running_word_count_stream(lines, out_dir, checkpoint, trigger, write)
     raise ValueError("mode must be 'append' or 'upsert'")
 
 
