@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sitepulse.llm import simhash, spot_signatures
+from sitepulse.llm import simhash, spot_groups, spot_signatures
 from sitepulse.llm.components import components
 
 
@@ -111,3 +112,41 @@ def test_documents_are_compared_with_the_next(spark, docs, no_docs, texts):
     assert len(rows) == len(texts)
     assert spot_signatures.compare_with_next(no_docs).collect() == []
     assert len(spot_signatures.compare_with_next(docs.where("doc_id = 7")).collect()) == 1
+
+
+def edited_texts(seed: int, n: int) -> list[str]:
+    """Made-up texts of all lengths, many of them edits of edits of others."""
+    draw = random.Random(seed)
+    words = ["the", "a", "of", "and", "to"] * 12 + [f"w{i}" for i in range(90)]
+    found = [" ".join(draw.choices(words, k=int(2 ** draw.uniform(0, 8)))) for _ in range(n // 6)]
+    while len(found) < n:
+        changed = draw.choice(found).split()
+        for _ in range(draw.randint(0, 1 + len(changed) // 12)):
+            changed[draw.randrange(len(changed))] = draw.choice(words)
+        found.append(" ".join(changed + draw.choices(words, k=draw.randint(0, 2))))
+    return found
+
+
+def spot_groups_by_pairs(texts: list[str], least: float) -> list[int]:
+    """For each text the place of the first one that links lead to, comparing all pairs."""
+    sets = [spot_signatures.signatures(t) for t in texts]
+    root = groups(list(range(len(texts))), lambda a, b: spot_signatures.likeness(sets[a], sets[b]) >= least)
+    return [root[i] for i in range(len(texts))]
+
+
+@pytest.mark.parametrize("seed, least", [(1, 0.8), (3, 0.5)])
+def test_similar_documents_are_those_that_comparing_all_pairs_finds(spark, seed, least):
+    texts = edited_texts(seed, 400)
+    found = spot_groups.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), least)
+    wanted = spot_groups_by_pairs(texts, least)
+    assert 20 < len(set(wanted)) < 350
+    assert [r.group_id for r in found.orderBy("doc_id").collect()] == wanted
+
+
+def test_similar_odd_documents(spark, docs, no_docs, texts):
+    ordered = sorted(texts, key=lambda d: (d[0] is None, d[0] or 0))
+    root = spot_groups_by_pairs([t or "" for _, t, _ in ordered], 0.8)
+    rows = spot_groups.similar_documents(docs).collect()
+    key = lambda r: (r[0] is None, r[0] or 0)
+    assert [tuple(r) for r in sorted(rows, key=key)] == [(d[0], ordered[r][0]) for d, r in zip(ordered, root)]
+    assert spot_groups.similar_documents(no_docs).collect() == []
