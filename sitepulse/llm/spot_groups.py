@@ -10,7 +10,9 @@ A passage copied many times over would still bring all its copies together, so
 groups grow in two steps.  First each set is compared with one leader wherever
 it meets others: the set with the fewest rarer signatures, since edits leave
 signatures of their own and an original has none.  Then only sets that meet
-and are not yet in one group are compared.
+and are not yet in one group are compared.  Where many copies are edited so much
+that their leader is not like them, this last step still takes time with the
+square of their number.
 """
 
 from __future__ import annotations
