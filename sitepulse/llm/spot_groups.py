@@ -10,9 +10,11 @@ A passage copied many times over would still bring all its copies together, so
 groups grow in two steps.  First each set is compared with one leader wherever
 it meets others: the set with the fewest rarer signatures, since edits leave
 signatures of their own and an original has none.  Then only sets that meet
-and are not yet in one group are compared.  Where many copies are edited so much
-that their leader is not like them, this last step still takes time with the
-square of their number.
+and are not yet in one group are compared, by sketches first: a bit in which two
+sketches differ stands for at least one signature that only one of the sets has,
+so most pairs that merely share a passage are left at once.  Where many copies
+are edited so much that their leader is not like them, comparing sketches still
+takes time with the square of their number.
 """
 
 from __future__ import annotations
@@ -23,18 +25,20 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sitepulse.llm.components import components
-from sitepulse.llm.frames import fields, map_batches, small_batches, with_columns, written
-from sitepulse.llm.spot_signatures import signatures
+from sitepulse.llm.frames import documents, fields, map_batches, small_batches, with_columns, written
+from sitepulse.llm.spot_signatures import compare_with_next, parsed, signatures
 
 #: Similar sets share at least so many of the signatures they are met by (or all, if they are shorter).
 SHARED = 4
 #: Fewer signatures than this have their counts sent to all tasks.
 COUNTED = 1 << 20
+#: 64-bit words of a sketch.
+SKETCH = 4
 #: Keeps rounding from losing a pair right at the limit.
 SLACK = 1e-9
 
@@ -97,26 +101,64 @@ def _enough(n, least: float):
     return F.least(F.lit(SHARED), F.ceil(least * n - SLACK))
 
 
-def _unsettled_pairs(meetings: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+def _sketches(sets: DataFrame) -> DataFrame:
+    """``set, sketch0, sketch1, ...``: whether an odd number of the signatures falls on each bit."""
+    out = fields(", ".join(["set long", *(f"sketch{i} long" for i in range(SKETCH))]))
+    schema = to_arrow_schema(out)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            n = pc.list_value_length(batch.column(1)).to_numpy().astype(np.int64)
+            values = batch.column(1).flatten().to_numpy().view(np.uint32).astype(np.uint64)
+            bit, word = np.uint64(1) << (values & np.uint64(63)), values >> np.uint64(6) & np.uint64(SKETCH - 1)
+            words = [np.bitwise_xor.reduceat(np.where(word == i, bit, np.uint64(0)), np.cumsum(n) - n).view(np.int64)
+                     for i in range(SKETCH)] if len(n) else [np.zeros(0, np.int64)] * SKETCH
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, words)], schema=schema)
+
+    return map_batches(sets.where(F.size("signatures") > 0).select("set", "signatures"), run, out)
+
+
+def _unsettled_pairs(meetings: DataFrame, groups: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """The pairs ``a, b`` that meet often enough to be similar and are not in one of the ``groups`` yet."""
     placed = written(meetings.join(groups.withColumnRenamed("node", "set"), "set", "left")
                      .select(*MEETING, "set", "n", "home", F.coalesce("component", "set").alias("group")), "spot-placed")
     largest = (placed.groupBy(*MEETING, "group").count().groupBy(*MEETING)
                .agg(F.max(F.struct("count", "group")).alias("most"), F.count("*").alias("groups"))
                .where("groups > 1").select(*MEETING, F.col("most.group").alias("largest")))
-    mixed = placed.join(largest, MEETING)
+    mixed = written(placed.join(largest, MEETING).join(_sketches(sets), "set"), "spot-mixed")
     a = mixed.where(F.col("group") != F.col("largest")).alias("a")
-    b = placed.alias("b")
+    b = mixed.alias("b")
+    differ = sum(F.bit_count(F.col(f"a.sketch{i}").bitwiseXOR(F.col(f"b.sketch{i}"))) for i in range(SKETCH))
     longer, shorter = F.greatest("a.n", "b.n"), F.least("a.n", "b.n")
     return (a.join(b, MEETING)
             .where((F.col("a.group") != F.col("b.group")) & (F.col("a.home") | F.col("b.home"))
                    & ((F.col("b.group") == F.col("a.largest")) | (F.col("a.set") < F.col("b.set")))
-                   & (shorter >= least * longer - SLACK))
+                   & (shorter >= least * longer - SLACK)
+                   & (differ * (1 + least) <= (1 - least) * (shorter + longer) + SLACK))
             .groupBy(F.least("a.set", "b.set").alias("a"), F.greatest("a.set", "b.set").alias("b"))
             .agg(F.count("*").alias("shared"), F.max(longer).alias("n"))
             .where(F.col("shared") >= _enough(F.col("n"), least)).select("a", "b"))
 
 
+def _set_groups(docs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """``set, group_id`` for the ``sets(set, signatures)`` of ``docs(doc_id, set)``."""
+    every = _meetings(sets, least)
+    leaders = (every.groupBy(*MEETING).agg(F.min(F.struct("place", "set")).alias("first"), F.count("*").alias("met"))
+               .where("met > 1").select(*MEETING, F.col("first.set").alias("leader")))
+    meetings = written(every.join(leaders, MEETING), "spot-meetings")
+    led = (meetings.where(F.col("set") != F.col("leader")).groupBy(F.col("set").alias("a"), F.col("leader").alias("b"))
+           .agg(F.count("*").alias("shared"), F.max("n").alias("n"))
+           .where(F.col("shared") >= _enough(F.col("n"), least)).select("a", "b"))
+    groups = components(_similar(led, sets, least))
+    more = _similar(_unsettled_pairs(meetings.drop("leader", "place"), groups, sets, least), sets, least)
+    groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+
+    rooted = (docs.groupBy("set").agg(F.min("doc_id").alias("first_id")).join(groups.withColumnRenamed("node", "set"), "set", "left")
+              .select("set", "first_id", F.coalesce("component", "set").alias("root")))
+    named = rooted.groupBy("root").agg(F.min("first_id").alias("group_id"))
+    return rooted.join(named, "root").select("set", "group_id")
+
+
 def similar_documents(df: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of each document by its spot signatures: ``doc_id, group_id``.
 
@@ -131,19 +173,17 @@ def similar_documents(df: DataFrame, least: float = 0.8, id_col: str = "doc_id",
                           "signatures array<int>", lambda texts: [[signatures(t).view("<i4") for t in texts]])
     docs = written(marked.select("doc_id", F.xxhash64("signatures").alias("set"), "signatures"), "spot-documents")
     sets = written(docs.groupBy("set").agg(F.any_value("signatures").alias("signatures")), "spot-sets")
+    return docs.select("doc_id", "set").join(_set_groups(docs, sets, least), "set").select("doc_id", "group_id")
 
-    every = _meetings(sets, least)
-    leaders = (every.groupBy(*MEETING).agg(F.min(F.struct("place", "set")).alias("first"), F.count("*").alias("met"))
-               .where("met > 1").select(*MEETING, F.col("first.set").alias("leader")))
-    meetings = written(every.join(leaders, MEETING), "spot-meetings")
-    led = (meetings.where(F.col("set") != F.col("leader")).groupBy(F.col("set").alias("a"), F.col("leader").alias("b"))
-           .agg(F.count("*").alias("shared"), F.max("n").alias("n"))
-           .where(F.col("shared") >= _enough(F.col("n"), least)).select("a", "b"))
-    groups = components(_similar(led, sets, least))
-    more = _similar(_unsettled_pairs(meetings.drop("leader", "place"), groups, least), sets, least)
-    groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
-    rooted = docs.select("doc_id", "set").join(groups.withColumnRenamed("node", "set"), "set", "left").select(
-        "doc_id", F.coalesce("component", "set").alias("root"))
-    named = rooted.groupBy("root").agg(F.min("doc_id").alias("group_id"))
-    return rooted.join(named, "root").select("doc_id", "group_id")
+def document_fingerprints(spark: SparkSession, base: str, least: float = 0.8) -> DataFrame:
+    """Fingerprints of all documents, each compared with an edited version and the next document, and their groups.
+
+    ``group_id`` is that of ``similar_documents``.
+    """
+    compared = compare_with_next(documents(spark, base))
+    docs = written(compared.withColumn("set", F.xxhash64("fingerprint")), "spot-compared")
+    sets = written(with_columns(docs.groupBy("set").agg(F.any_value("fingerprint").alias("fingerprint")), "fingerprint",
+                                "signatures array<int>", lambda found: [[parsed(f).view("<i4") for f in found]])
+                   .select("set", "signatures"), "spot-sets")
+    return docs.join(_set_groups(docs, sets, least), "set").select(*compared.columns, "group_id")

@@ -16,11 +16,11 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from sitepulse.llm.frames import documents, fields, map_batches, texts_of
+from sitepulse.llm.frames import fields, map_batches, texts_of
 
 #: Common words of English, German, French and Spanish.
 COMMON = frozenset("""the a an of and to in is it that for on with as was are by this be at from or not
@@ -136,8 +136,3 @@ def compare_with_next(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     following = F.coalesce(F.lead("first_text").over(by_part), F.first("first_text").over(by_part))
     last = map_batches(ordered, outer, ends).select("doc_id", "last_text", following.alias("first_text"))
     return map_batches(ordered, within, out).unionByName(map_batches(last.repartition("doc_id"), between, out))
-
-
-def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
-    """Fingerprints of all documents, each compared with an edited version and the next document."""
-    return compare_with_next(documents(spark, base))

@@ -150,3 +150,24 @@ def test_similar_odd_documents(spark, docs, no_docs, texts):
     key = lambda r: (r[0] is None, r[0] or 0)
     assert [tuple(r) for r in sorted(rows, key=key)] == [(d[0], ordered[r][0]) for d, r in zip(ordered, root)]
     assert spot_groups.similar_documents(no_docs).collect() == []
+
+
+def test_fingerprints_come_with_groups_of_all_documents(spark, scratch):
+    texts = edited_texts(2, 300)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table.write.parquet(f"{scratch}/documents.parquet")
+    rows = spot_groups.document_fingerprints(spark, scratch).orderBy("doc_id").collect()
+    assert [r.group_id for r in rows] == spot_groups_by_pairs(texts, 0.8)
+    assert [r.fingerprint for r in rows] == [spot_signatures.fingerprint(spot_signatures.signatures(t)) for t in texts]
+
+
+def test_few_pairs_of_loosely_alike_copies_are_compared_in_full(spark):
+    draw = random.Random(4)
+    copies = [sorted({i if draw.random() > 0.2 else draw.getrandbits(30) for i in range(60)}) for _ in range(200)]
+    sets = spark.createDataFrame(list(enumerate(copies)), "set long, signatures array<int>")
+    none = spark.createDataFrame([], "node long, component long")
+    pairs = spot_groups._unsettled_pairs(spot_groups._meetings(sets, 0.8).drop("place"), none, sets, 0.8)
+    similar = {(a, b) for b in range(200) for a in range(b)
+               if len({*copies[a]} & {*copies[b]}) >= 0.8 * len({*copies[a]} | {*copies[b]})}
+    found = {tuple(r) for r in pairs.collect()}
+    assert similar <= found and len(found) < 1000
