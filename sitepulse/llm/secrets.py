@@ -25,7 +25,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: A value after words that announce a credential, in forms that ``ASSIGN`` leaves out.
 CONTEXT = re.compile(r"(?<![A-Za-z0-9])(?:password|passwd|passphrase|passcode|pwd|secret|credentials?|auth(?:orization)?|bearer"
-                     r"|login|private[ _-]?key)(?:\x20+is\x20+|\x20*[:=]+\x20*|\x20+)[\"'`(]?([!-~]{8,128})",
+                     r"|login|private[ _-]?key)(?:\x20+is\x20+|\x20*[:=]+\x20*|\x20+)[\"'`(]?([!-~]{8,})",
                      re.IGNORECASE | re.ASCII)
 
 #: Common parts of passwords, the most common first.
@@ -83,7 +83,7 @@ def secrets(text: str) -> list[tuple[str, int, int, float, int]]:
     """The secrets in a text: kind, start, end, guess cost of the value, and where the value starts."""
     found = []
     if ":" in text or "=" in text:
-        found += [("assign", *m.span(), guess_cost(m[2][:256]), m.start(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+        found += [("assign", *m.span(), guess_cost(m[2]), m.start(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     if "AKIA" in text:
         found += [("access", *m.span(), float(m.end() - m.start()), m.start()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span(), float(m.end() - m.start()), m.start()) for m in HEX.finditer(text)]

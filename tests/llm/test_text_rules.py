@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from hashlib import sha256
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -65,6 +66,12 @@ def test_secrets_in_context_and_redaction():
     assert secrets.redacted("nothing here") == "nothing here"
 
 
+def test_long_secrets_are_redacted_to_their_end():
+    token = ".".join(sha256(bytes([i])).hexdigest().upper() for i in range(5))  # made up for the test
+    assert secrets.redacted(f"Authorization: Bearer {token} was sent") == "Authorization: Bearer [credential] was sent"
+    assert secrets.secrets(f"token={token}")[0][3] == secrets.guess_cost(token) > secrets.guess_cost(token[:256])
+
+
 def measured(text: str) -> tuple:
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
