@@ -70,6 +70,22 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
             at = text.find("@", at + 1)
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank account numbers that pass their check, the longest reading of each.
+
+    What follows a number can look like more groups of it, and what precedes
+    one like its start, so shorter readings and later starts are tried too.
+    """
+    m = IBAN.search(text)
+    while m:
+        start, end = m.span()
+        while end > start and not (15 <= len(account := text[start:end].replace(" ", "")) <= 34 and remainder_97(account)):
+            end = text.rfind(" ", start, end)
+        if end > start:
+            yield start, end
+        m = IBAN.search(text, max(end, start + 1))
+
+
 def _octet(part: str) -> bool:
     return len(part := part.lstrip("0")) <= 3 and int(part or 0) <= 255
 
@@ -87,9 +103,8 @@ def proposed(text: str) -> Iterator[tuple[str, int, int, bool]]:
     for m in PHONE.finditer(text) if "+" in text else ():
         if 10 <= sum(c in "0123456789" for c in m[0]) <= 15:
             yield "phone", *m.span(), False
-    for m in IBAN.finditer(text):
-        if 15 <= len(account := m[0].replace(" ", "")) <= 34 and remainder_97(account):
-            yield "iban", *m.span(), True
+    for start, end in accounts(text):
+        yield "iban", start, end, True
     for m in NATIONAL_ID.finditer(text):
         yield "national_id", *m.span(), False
 

@@ -40,6 +40,15 @@ def test_checksums_and_context():
     assert kinds("part 123-45-6789 of the order") == []
 
 
+def test_bank_accounts_among_other_capitals():
+    found = lambda text: [text[a:b] for a, b in pii.accounts(text)]
+    belgian, austrian = "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201"  # examples of the format, not real accounts
+    for text in (f"{belgian} EUR", f"{belgian} INVOICE 2024", f"REF1 AB13 {belgian} BIC"):
+        assert found(text) == [belgian]
+    assert found(f"{belgian} {austrian} EUR") == [belgian, austrian]
+    assert found("BE69 5390 0754 7034 EUR") == []
+
+
 @settings(max_examples=400, deadline=None)
 @given(st.from_regex(r"\A((Password|api_key|APIKEY|token|Key)[\"' ]{0,2}[:=] ?\"?[a-z0-9=/]{2,8}|AKIA[A-Z0-9]{14,18}|[0-9a-f]{22,26}|[ a-z:=]){1,6}\Z"))
 def test_base_secrets(text):
