@@ -23,10 +23,14 @@ ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: A value after words that announce a credential, in forms that ``ASSIGN`` leaves out.
-CONTEXT = re.compile(r"(?<![A-Za-z0-9])(?:password|passwd|passphrase|passcode|pwd|secret|credentials?|auth(?:orization)?|bearer"
-                     r"|login|private[ _-]?key)(?:\x20+is\x20+|\x20*[:=]+\x20*|\x20+)[\"'`(]?([!-~]{8,})",
-                     re.IGNORECASE | re.ASCII)
+#: Words that announce a credential, up to where its value starts.
+WORDS = (r"(?:password|passwd|passphrase|passcode|pwd|secret|credentials?|auth(?:orization)?|bearer|login|token"
+         r"|private[ _-]?key|api[ _-]?key)")
+CONTEXT = re.compile(rf"{WORDS}(?:[\"'`]?\x20*[:=]+\x20*|(?:\x20+is)?\x20+)(?=[!-~])", re.IGNORECASE | re.ASCII)
+#: A value in quotes goes to the closing one, any other to the next space.
+VALUE = re.compile(r"([\"'`])((?:\\[!-~]|(?!\1)[!-~])++)|\(?([!-~]++)")
+#: One word or two joined ones, as in prose.
+PROSE = re.compile(r"(?:[A-Z]?[a-z]++|[A-Z]++)(?:[^A-Za-z0-9]{0,2}(?:[A-Z]?[a-z]++|[A-Z]++))?")
 
 #: Common parts of passwords, the most common first.
 COMMON = """123456 password 12345678 qwerty 12345 111111 letmein admin welcome monkey dragon master login abc123
@@ -87,14 +91,22 @@ def secrets(text: str) -> list[tuple[str, int, int, float, int]]:
     if "AKIA" in text:
         found += [("access", *m.span(), float(m.end() - m.start()), m.start()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span(), float(m.end() - m.start()), m.start()) for m in HEX.finditer(text)]
-    taken = [(s[4], s[2]) for s in found]
+    taken = sorted((s[4], s[2]) for s in found)
+    free = first = 0
     for m in CONTEXT.finditer(text):
-        start, end = m.start(1), m.start(1) + len(m[1].rstrip("\"'`).,;:!?"))
+        if m.end() < free or not (v := VALUE.match(text, m.end())):
+            continue
+        start, end = v.span(2) if v[1] else v.span(3)
+        if not v[1]:
+            end = start + len(v[3].rstrip("\"'`).,;:!?"))
+        while first < len(taken) and taken[first][1] <= start:
+            first += 1
+        if first < len(taken) and taken[first][0] <= start and end <= taken[first][1]:
+            continue  # found whole already
         value = text[start:end]
-        # Prose after such a word is letters only; a chosen or made password is not.
-        if (len(value) >= 8 and not value.isalpha() and any(c in "0123456789" for c in value)
-                and not any(a < end and start < b for a, b in taken) and (cost := guess_cost(value)) >= STRONG):
+        if len(value) >= 8 and not PROSE.fullmatch(value) and (cost := guess_cost(value)) >= STRONG:
             found.append(("credential", start, end, cost, start))
+            free = end
     return found
 
 

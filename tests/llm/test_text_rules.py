@@ -75,6 +75,17 @@ def test_secrets_in_context_and_redaction():
     assert secrets.redacted("nothing here") == "nothing here"
 
 
+def test_credentials_are_redacted_whole_wherever_they_are_announced():
+    # All values are made up for the test.
+    assert secrets.redacted("password=Summer2024!xK9#vQ2 ok") == "password=[credential] ok"
+    assert [s[0] for s in secrets.secrets("password=Summer2024!xK9#vQ2 ok")] == ["assign", "credential"]
+    assert secrets.redacted('{"api_key":"Summer2024!xK9#vQ2","user":"bob"}') == '{"api_key":"[credential]","user":"bob"}'
+    assert secrets.redacted("the password is Kx!vQr$zLp@Wm now") == "the password is [credential] now"
+    assert secrets.redacted("secret password is hG7$kQ!2xZ#p now") == "secret password is [credential] now"
+    for prose in ("The password is case-sensitive here.", "login ServletRequest", "authorization procedures apply"):
+        assert secrets.redacted(prose) == prose
+
+
 def test_long_secrets_are_redacted_to_their_end():
     token = ".".join(sha256(bytes([i])).hexdigest().upper() for i in range(5))  # made up for the test
     assert secrets.redacted(f"Authorization: Bearer {token} was sent") == "Authorization: Bearer [credential] was sent"
