@@ -88,7 +88,8 @@ def _buckets(prints: DataFrame, max_bits: int) -> DataFrame:
         below = {m: _blocks(m, max_bits + 1) for m in level}
         following = F.create_map(*[x for m, ms in below.items() for x in (
             F.lit(_signed(m)), F.array(*[F.lit(_signed(n)) for n in ms]))])
-        rows = divided(rows.join(large, ["mask", "value"], "left_semi"), following[F.col("mask")])
+        # Blocks of different masks can add up to the same mask.
+        rows = divided(rows.join(large, ["mask", "value"], "left_semi"), following[F.col("mask")]).distinct()
         level = sorted({n for ms in below.values() for n in ms})
 
 

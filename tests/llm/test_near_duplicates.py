@@ -59,6 +59,16 @@ def test_buckets_are_divided_without_losing_links(spark, monkeypatch):
     assert {p: found.get(p, p) for p in signed} == groups(signed, lambda a, b: bits(a, b) <= 3)
 
 
+def test_a_large_family_is_divided_by_several_ways_to_the_same_bits(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "BUCKET", 20)
+    draw = random.Random(6)
+    signed = [draw.getrandbits(26) << 37 for _ in range(30)]  # equal in the 37 lowest bits
+    signed = sorted({*signed, *(p ^ 1 << 45 for p in signed)})
+    prints = spark.createDataFrame([(p,) for p in signed], "fingerprint long")
+    found = {r.node: r.component for r in components(simhash.fingerprint_links(prints, 3)).collect()}
+    assert {p: found.get(p, p) for p in signed} == groups(signed, lambda a, b: bits(a, b) <= 3)
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(0, 199)] + [(1000, 1001), (5, 5), (0, 1)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
