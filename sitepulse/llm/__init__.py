@@ -14,6 +14,9 @@ to the ``documents`` table of a folder:
 * ``host_quality``  quality rules with verdicts on whole hosts
 * ``spot_signatures``  document fingerprints from anchored content words
 * ``packing``       training sequences of a fixed length
+* ``url_filter``    URL rules and word lists in a memory-mapped digest array
+* ``importance``    documents drawn towards a target distribution
+* ``whitening``     uncorrelated embedding components of unit variance
 
 Text columns may hold nulls; a null text counts as the empty text.  Work in
 Python runs on Arrow batches inside Spark tasks.
