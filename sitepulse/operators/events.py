@@ -42,14 +42,11 @@ UNPARSABLE, BAD_TYPE_ID, MISSING_FIELD, BAD_FIELD = (
 OUTCOMES = [VALID, DROPPED, UNPARSABLE, BAD_TYPE_ID, MISSING_FIELD, BAD_FIELD]
 
 EVENT_FIELDS = ["type_id", "timestamp", "user_id", "article_id", "search_content"]
-_CORRUPT = "_corrupt_record"
-_FIELD_KINDS = ", ".join(f"`{f}`: variant" for f in EVENT_FIELDS)
 JSON_OPTIONS = {
     "allowSingleQuotes": "true",
     "allowUnquotedFieldNames": "true",
     "allowNonNumericNumbers": "false",
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
 }
 
 # Columns of a parsed event, in output order.
@@ -81,18 +78,37 @@ def _is_scalar(kind: Column) -> Column:
     return (kind == F.lit("STRING")) | kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL(")
 
 
-def with_json_object(df: DataFrame, name: str, fields: str) -> DataFrame:
-    """Add the one JSON object that ``value`` holds, as a struct of ``fields``; null for anything else.
+def with_json_object(df: DataFrame, name: str, fields: list[str], kind: str, text: Column | None = None) -> DataFrame:
+    """Add the one JSON object that ``value`` holds, as a struct of ``fields`` of one ``kind``; null for anything else.
 
-    The parser stops after the first value of a text.  Inside an array that is
-    followed by another field, text behind the object, a second object or a
-    missing bracket all show.
+    The parser stops after the first value of a text.  Inside an array that
+    ends with a mark, text behind the object, a second object or a missing
+    bracket all show.  The mark is a hash of the value, so that no value can
+    hold its own.  ``text`` is parsed in place of ``value`` if given.
     """
-    wrapped = F.concat(F.lit('{"v":['), F.col("value"), F.lit('],"end":1}'))
-    parsed = F.from_json(wrapped, f"v array<struct<{fields}>>, end int, {_CORRUPT} string", JSON_OPTIONS)
+    end = "_" * (1 + max(map(len, fields), default=0))  # a name that no field has
+    mark = F.xxhash64("value").cast("string")
+    wrapped = F.concat(F.lit("["), F.col("value") if text is None else text, F.lit(f',{{"{end}":"'), mark, F.lit('"}]'))
+    schema = ", ".join(f"`{f.replace('`', '``')}`: {kind}" for f in fields)
+    parsed = F.from_json(wrapped, f"array<struct<{schema}, `{end}`: string>>", JSON_OPTIONS)
     j = F.col("_parsed")
-    whole = j[_CORRUPT].isNull() & (j["end"] == 1) & (F.size(j["v"]) == 1)
-    return df.withColumn("_parsed", parsed).withColumn(name, F.when(whole, F.get(j["v"], F.lit(0)))).drop("_parsed")
+    whole = (F.size(j) == 2) & (F.get(j, F.lit(1))[end] == mark)
+    return df.withColumn("_parsed", parsed).withColumn(name, F.when(whole, F.get(j, F.lit(0)))).drop("_parsed")
+
+
+# Strings, field names without quotes, and numbers with a fraction or an exponent.
+_STRING = r"""("[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+')"""
+_NAME = r"""[^\s"'{}\[\],:]+(?=\s*:)"""
+_DECIMAL = r"-?[0-9]+(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)"
+
+
+def decimals_quoted(value: Column) -> Column:
+    """JSON text with its decimals as strings: readers return them as written instead of as a rounded number.
+
+    Field names get their quotes too, for readers that need them.
+    """
+    marked = F.regexp_replace(value, f"{_STRING}|({_NAME}|{_DECIMAL})", "$1\x01$2\x01")  # both marks follow a string
+    return F.replace(F.replace(marked, F.lit("\x01\x01"), F.lit("")), F.lit("\x01"), F.lit('"'))
 
 
 def classify_messages(messages: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -161,12 +177,12 @@ def classify_messages(messages: DataFrame, tz: str = "UTC") -> DataFrame:
     def text_if(field: str, t: int) -> Column:
         # A variant keeps long integers and strings as written; other numbers are read from the text.
         text = F.try_variant_get(j[field], "$", "string")
-        written = F.coalesce(F.get_json_object("value", f"$.{field}"), text)
+        written = F.get_json_object(decimals_quoted(F.col("value")), f"$.{field}")
         return F.when(is_valid & (tid == t), F.when(k[field].rlike("^(DECIMAL|DOUBLE)"), written).otherwise(text))
 
     event_ms = F.when(is_valid & ts_ok, ts_val)
     parsed = (
-        with_json_object(messages, "_j", _FIELD_KINDS)
+        with_json_object(messages, "_j", EVENT_FIELDS, "variant")
         .withColumns({f"_k_{f}": _kind(j[f]) for f in EVENT_FIELDS})
         .withColumns({
             "_unparsable": j.isNull(),
@@ -273,13 +289,20 @@ def project_json_fields(messages: DataFrame,
     Records whose value is not a JSON object are left out.
     """
     names = list(dict.fromkeys(fields))
-    schema = ", ".join(f"`{f.replace('`', '``')}`: string" for f in names)
     # JSON names are matched exactly by the parser; the parsed struct is then
     # renamed by position, so names differing only in case stay apart.
-    positional = "struct<" + ", ".join(f"f{i}: string" for i in range(len(names))) + ">"
-    parsed = with_json_object(messages, "_j", schema).select(*RECORD_KEY, F.col("_j").cast(positional).alias("_j"))
-    slot = {name: i for i, name in enumerate(names)}
-    line = F.concat_ws(",", *[F.coalesce(F.col("_j")[f"f{slot[f]}"], F.lit("null")) for f in fields])
+    positional = "struct<" + ", ".join(f"f{i}: string" for i in range(len(names) + 1)) + ">"
+    decimal = F.col("value").rlike(_DECIMAL)
+    parsed = with_json_object(messages, "_j", names, "string")
+    parsed = with_json_object(parsed, "_w", names, "string", F.when(decimal, decimals_quoted(F.col("value"))))
+    parsed = parsed.select(*RECORD_KEY, *[F.col(c).cast(positional).alias(c) for c in ("_j", "_w")])
+
+    def text(field: str) -> Column:
+        read, written = (F.col(c)[f"f{names.index(field)}"] for c in ("_j", "_w"))
+        # Numbers inside objects and arrays stay numbers.
+        return F.coalesce(F.when(~read.rlike(r"^[\[{]"), written), read, F.lit("null"))
+
+    line = F.concat_ws(",", *map(text, fields))
     lines = parsed.select(*RECORD_KEY, F.when(F.col("_j").isNotNull(), line).alias("line"))
     return _records_where(lines, F.col("line").isNotNull(), ["line"])
 

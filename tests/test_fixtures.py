@@ -1,6 +1,7 @@
 """Hand-built inputs with hand-derived results, odd rows included."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,28 +10,29 @@ from sitepulse.compare import diff_rows
 from sitepulse.functions.text import split_tokens
 from sitepulse.operators import cells, counters, events, leaderboards, metrics, text
 
-D9, D10 = dt.date(2022, 7, 9), dt.date(2022, 7, 10)
-TS = dt.datetime(2022, 7, 9, 8, 0, 0)
+MONDAY, TUESDAY = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+TS = dt.datetime(2026, 3, 2, 9, 16, 0)
 
+# A morning and an evening of a small shop's site: Monday 09:15 and 18:05, Tuesday 21:40 (UTC).  Made up for the tests.
 BATCH0 = [
-    '{"type_id":0,"user_id":1001,"timestamp":1657349003351}',
-    '{"type_id":0,"user_id":1001,"timestamp":1657349003351}',
-    '{"type_id":0,"user_id":1002,"timestamp":1657349003351}',
-    '{"type_id":0,"user_id":1001,"timestamp":1657435403351}',
-    '{"type_id":1,"timestamp":1657349003351}',
-    '{"type_id":2,"article_id":1000,"timestamp":1657349003351}',
-    '{"type_id":2,"article_id":1002,"timestamp":1657349003351}',
-    '{"type_id":3,"search_content":"牡丹","timestamp":1657349003351}',
-    '{"user_id":1003,"timestamp":1657349003351}',
+    '{"type_id":0,"user_id":88,"timestamp":1772442900000}',
+    '{"type_id":0,"user_id":88,"timestamp":1772442900000}',
+    '{"type_id":2,"article_id":640,"timestamp":1772442900000}',
+    '{"type_id":3,"search_content":"garden chair","timestamp":1772442900000}',
+    '{"user_id":91,"timestamp":1772442900000}',
+    '{"type_id":1,"timestamp":1772442900000}',
 ]
 BATCH1 = [
-    '{"type_id":0,"user_id":1001,"timestamp":1657349003351}',
-    '{"type_id":1,"timestamp":1657382400000}',
-    '{"type_id":2,"article_id":1000,"timestamp":1657435403351}',
-    '{"type_id":2,"article_id":1001,"timestamp":1657435403351}',
-    '{"type_id":3,"search_content":"牡丹","timestamp":1657435403351}',
-    '{"type_id":3,"search_content":"total, red"}',
-    '{"type_id":9,"timestamp":1657435403351}',
+    '{"type_id":0,"user_id":"88","timestamp":1772474700000}',
+    '{"type_id":0,"user_id":91,"timestamp":1772474700000}',
+    '{"type_id":1,"timestamp":1772474700000}',
+    '{"type_id":0,"user_id":91,"timestamp":1772574000000}',
+    '{"type_id":2,"article_id":"640","timestamp":1772574000000}',
+    '{"type_id":2,"article_id":641,"timestamp":1772574000000}',
+    '{"type_id":2,"article_id":652,"timestamp":1772574000000}',
+    '{"type_id":3,"search_content":"garden chair"}',
+    '{"type_id":3,"search_content":"lamp, total","timestamp":1772574000000}',
+    '{"type_id":12,"timestamp":1772574000000}',
 ]
 
 
@@ -51,22 +53,22 @@ def site(spark):
 
 def test_site_metrics_on_two_batches(spark, site):
     ev = events.valid_events(site)
-    assert sorted(metrics.daily_visits(ev).collect()) == [(D9, 4), (D10, 1)]
-    assert sorted(metrics.daily_visitors(ev).collect()) == [(D9, 2), (D10, 1)]
+    assert sorted(metrics.daily_visits(ev).collect()) == [(MONDAY, 4), (TUESDAY, 1)]
+    assert sorted(metrics.daily_visitors(ev).collect()) == [(MONDAY, 2), (TUESDAY, 1)]
     ev_ts = events.valid_events(site, extra=["kafka_ts"])
-    assert sorted(metrics.daily_visitors_per_batch(ev_ts).collect()) == [(D9, 3), (D10, 1)]
-    assert sorted(metrics.daily_registrations(ev).collect()) == [(D9, 2)]
-    assert sorted(metrics.article_views(ev).collect()) == [("1000", 2), ("1001", 1), ("1002", 1)]
-    assert sorted(metrics.search_counts(ev).collect()) == [("total, red", 1), ("牡丹", 2)]
+    assert sorted(metrics.daily_visitors_per_batch(ev_ts).collect()) == [(MONDAY, 3), (TUESDAY, 1)]
+    assert sorted(metrics.daily_registrations(ev).collect()) == [(MONDAY, 2)]
+    assert sorted(metrics.article_views(ev).collect()) == [("640", 2), ("641", 1), ("652", 1)]
+    assert sorted(metrics.search_counts(ev).collect()) == [("garden chair", 2), ("lamp, total", 1)]
     assert dict(metrics.metric_totals(ev).collect()) == {
         "total_visit": 5, "total_visit_distinct": 3, "total_register": 2, "total_active": 4, "total_search": 3}
     assert dict(metrics.total_visitor_days(ev_ts, "per_batch").collect()) == {"total_visit_distinct": 4}
-    assert leaderboards.top_articles(ev, 2).collect() == [(1, "1000", 2), (2, "1001", 1)]
+    assert leaderboards.top_articles(ev, 2).collect() == [(1, "640", 2), (2, "641", 1)]
 
 
 def test_registrations_follow_the_time_zone(spark, site):
     ev = events.valid_events(site, tz="Asia/Shanghai")
-    assert sorted(metrics.daily_registrations(ev).collect()) == [(D9, 1), (D10, 1)]
+    assert sorted(metrics.daily_registrations(ev).collect()) == [(MONDAY, 1), (TUESDAY, 1)]
 
 
 def test_totals_over_no_events_are_zero(spark, site):
@@ -79,8 +81,8 @@ def test_totals_over_no_events_are_zero(spark, site):
 
 # Irregular messages and the outcome each must get (made-up inputs).
 IRREGULAR = [
-    ("{'type_id':1,'timestamp':1657349003351}", "valid"),
-    ("{type_id:1,timestamp:1657349003351}", "valid"),
+    ("{'type_id':1,'timestamp':1772442900000}", "valid"),
+    ("{type_id:1,timestamp:1772442900000}", "valid"),
     ('{"type_id":3,"search_content":"a","timestamp":"x"}', "valid"),
     ('{"user_id":1}', "dropped"),
     ('{"type_id":9}', "dropped"),
@@ -91,7 +93,7 @@ IRREGULAR = [
     ('{"type_id":2,"timestamp":1}', "missing_field"),
     ('{"type_id":3,"search_content":null}', "missing_field"),
     ('{"type_id":3,"search_content":abc}', "unparsable"),
-    ('{"type_id":1,"timestamp":1657349003351000000}', "bad_field"),
+    ('{"type_id":1,"timestamp":1772442900000000000}', "bad_field"),
     ('{"type_id":2,"article_id":7,"timestamp":-62135596800001}', "bad_field"),
     ('{"type_id":0,"user_id":{"id":5},"timestamp":1}', "bad_field"),
     ('{"type_id":0,"user_id":true,"timestamp":1}', "bad_field"),
@@ -104,6 +106,10 @@ IRREGULAR = [
     ("", "unparsable"),
     ("   ", "unparsable"),
     (None, "unparsable"),
+    # Texts that close the brackets around them.
+    ('{"x":1}],"v":[{"type_id":1,"timestamp":5}', "unparsable"),
+    ('{"type_id":1,"timestamp":5},{"_":"0"}]', "unparsable"),
+    ('{"type_id":1,"timestamp":5}]', "unparsable"),
     ('{"type_id":0,"user_id":1,"timest', "unparsable"),
     ('{"type_id": 0, "user_id": "01", "timestamp": 1, "ctx": {"a": [1]}, "note": "x"}', "valid"),
 ]
@@ -124,8 +130,9 @@ def test_ids_compare_as_decoded_text(spark):
                             '{"type_id":2,"article_id":"1","timestamp":1}',
                             '{"type_id":2,"article_id":"001","timestamp":1}'])
     assert sorted(metrics.article_views(events.valid_events(msgs)).collect()) == [("001", 1), ("1", 2)]
-    written = ["1.0", "9" * 42, "9007199254740993"]
-    msgs = messages(spark, [f'{{"type_id":2,"article_id":{n},"timestamp":1}}' for n in written])
+    written = ["1.0", "9" * 42, "9007199254740993", "1.50", "1e3", "-2.5E-07", "0.10"]
+    texts = ['{"note":"a 7.5 \\" 8.50","type_id":2,"article_id":%s,"timestamp":1}', "{type_id:2,'x.5':'1.5',article_id: %s,timestamp:1}"]
+    msgs = messages(spark, [text % n for n in written for text in texts])
     assert {r.article_id for r in events.clean_events(msgs).collect()} == set(written)
 
 
@@ -175,14 +182,14 @@ def test_blacklist(spark, sep):
 
 
 def test_counter_operations(spark):
-    base = spark.createDataFrame([("visit", "2022-07-08", "count", 1)], "store string, row_key string, "
+    base = spark.createDataFrame([("visit", "2026-02-27", "count", 1)], "store string, row_key string, "
                                                                          "qualifier string, count long")
-    eight = spark.createDataFrame([("visit", "2022-07-08", "count", 8), ("visit", "2022-07-08", "count", 8)],
+    eight = spark.createDataFrame([("visit", "2026-02-27", "count", 8), ("visit", "2026-02-27", "count", 8)],
                                   base.schema)
     added = counters.increment_counters(base.where(F.lit(False)), eight)
-    assert added.collect() == [("visit", "2022-07-08", "count", 16)]
-    keys = counters.day_keys(spark, "2022-07-07", "2022-07-08")
-    assert sorted(counters.lookup_counters(added, keys, "visit").collect()) == [("2022-07-07", 0), ("2022-07-08", 16)]
+    assert added.collect() == [("visit", "2026-02-27", "count", 16)]
+    keys = counters.day_keys(spark, "2026-02-26", "2026-02-27")
+    assert sorted(counters.lookup_counters(added, keys, "visit").collect()) == [("2026-02-26", 0), ("2026-02-27", 16)]
     mixed = spark.createDataFrame([("total", k, "count", 1) for k in ("total_visit", "subtotal", "1000", "Total")],
                                   base.schema)
     assert sorted(r.row_key for r in counters.exclude_keys(mixed).collect()) == ["1000", "Total"]
@@ -190,24 +197,43 @@ def test_counter_operations(spark):
 
 
 def test_cells(spark):
-    lines = spark.createDataFrame([(1, "r7,Oslo,41,ingrid"), (2, "r8,x"), (3, ",a,b,c"), (4, "r7,Turku,42,ingrid,more")],
-                                  "line_id long, value string")
-    rows = sorted(cells.bulk_load(lines).collect())
-    assert rows == [("r7", "Turku", "42", "ingrid"), ("r8", "x", None, None)]
-    spec = sorted(cells.spec_cell_load(lines, "rowkey,info:value,info:region,info:namespace").collect())
-    assert spec == [("r7", "info", "namespace", "ingrid"), ("r7", "info", "region", "42"),
-                    ("r7", "info", "value", "Turku"), ("r8", "info", "value", "x")]
-    muts = spark.createDataFrame([
-        (1, "004", "info", "region", "25", "put"), (2, "004", "info", "value", "sh", "put"),
-        (3, "004", "info", "region", None, "delete"), (4, "006", "info", "city", None, "delete"),
-        (5, "007", "meta", "city", "x", "put"), (6, "004", "info", "value", "bj", "put")],
+    # Profiles made up for the test.
+    lines = spark.createDataFrame([(1, "0031,Oslo,41,ingrid"), (2, "0032,Bergen"), (3, ",Turku,30,aino"),
+                                   (4, "0031,Tromsø,42,ingrid,extra")], "line_id long, value string")
+    assert sorted(cells.bulk_load(lines).collect()) == [
+        ("0031", "Tromsø", "42", "ingrid"), ("0032", "Bergen", None, None)]
+    assert sorted(cells.spec_cell_load(lines, "rowkey,info:city,meta:note").collect()) == [
+        ("0031", "info", "city", "Tromsø"), ("0031", "meta", "note", "42"), ("0032", "info", "city", "Bergen")]
+    assert cells.spec_cell_load(lines, "rowkey").count() == 0
+    writes = spark.createDataFrame([
+        (10, "0040", "info", "city", "Lund", "put"), (11, "0040", "info", "age", "n/a", "put"),
+        (12, "0041", "info", "age", None, "delete"), (13, "0040", "info", "age", None, "delete"),
+        (14, "0042", "meta", "note", "", "put"), (15, "0040", "info", "city", "Malmö", "put")],
         "seq long, row_key string, family string, qualifier string, value string, op string")
-    state = sorted(cells.cell_state(muts).collect())
-    assert state == [("004", "info", "value", "bj", 6), ("007", "meta", "city", "x", 5)]
-    assert sorted(cells.delete_cells(cells.upsert_cells(muts), muts).collect()) == state
-    assert sorted(cells.scan_column(cells.cell_state(muts), "info", "region").collect()) == [("004", None)]
-    recs = cells.read_records(cells.cell_state(muts), ["value", "region"]).collect()
-    assert recs == [("004", "bj", None)]
+    state = sorted(cells.cell_state(writes).collect())
+    assert state == [("0040", "info", "city", "Malmö", 15), ("0042", "meta", "note", "", 14)]
+    assert sorted(cells.delete_cells(cells.upsert_cells(writes), writes).collect()) == state
+    assert sorted(cells.scan_column(cells.cell_state(writes), "info", "age").collect()) == [("0040", None)]
+    assert cells.read_records(cells.cell_state(writes), ["city", "age"]).collect() == [("0040", "Malmö", None)]
+
+
+@pytest.mark.parametrize("writes_at_once", [1, 3, 10, 10 ** 6])
+def test_history_of_a_cell_with_most_writes(spark, writes_at_once):
+    rng = random.Random(4)
+    rows = [(seq, rng.choice(["hot"] * 9 + ["a", "b"]), "info", "city", rng.choice([None, "", "x"]),
+             rng.choice(["put", "put", "delete"]), dt.datetime(2026, 3, 1) + dt.timedelta(seconds=rng.randrange(5)))
+            for seq in rng.sample(range(400), 200)]
+    log = spark.createDataFrame(rows, "seq long, row_key string, family string, qualifier string, value string, "
+                                      "op string, written_at timestamp")
+    want, later = [], {}
+    for seq, key, family, name, value, op, at in sorted(rows, reverse=True):
+        if op == "put":
+            want.append((seq, key, family, name, value, at, *later.get(key, (None, None))))
+        later[key] = (seq, at)
+    history = cells.cell_history(log, writes_at_once)
+    assert sorted(map(tuple, history.collect())) == sorted(want)
+    assert not diff_rows(history.where("next_seq is null").select(*cells.CELL_KEY, "value", "seq").collect(),
+                         cells.cell_state(log).collect())
 
 
 def test_collect_values(spark):
@@ -235,9 +261,9 @@ def test_comparison_helper():
 
 def test_project_json_fields_order_and_missing(spark):
     # Made-up messages: nested values, a boolean, a missing field, a non-object.
-    msgs = messages(spark, ["{'b': 'x,y', a: 1, c: {\"k\": [1, 2]}}", '{"a": true, "b": null}', "[1]", None])
+    msgs = messages(spark, ["{'b': 'x,y', a: 1.50, c: {\"k\": [1, 2]}}", '{"a": true, "b": null}', "[1]", None])
     got = {r.kafka_offset: r.line for r in events.project_json_fields(msgs, ("c", "a", "b", "zz")).collect()}
-    assert got == {0: '{"k":[1,2]},1,x,y,null', 1: "null,true,null,null"}
+    assert got == {0: '{"k":[1,2]},1.50,x,y,null', 1: "null,true,null,null"}
 
 
 def test_message_values_keep_nulls_and_copies(spark):
