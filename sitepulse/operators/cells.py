@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from sitepulse.functions.text import split_fields
 
@@ -52,6 +53,33 @@ def cell_state(mutations: DataFrame) -> DataFrame:
     return replay_log(mutations).withColumnRenamed("_order", "seq")
 
 
+#: Writes of the log, by ``seq``, that are looked at together for one cell.
+WRITES_AT_ONCE = 1_000_000
+
+
+def cell_history(mutations: DataFrame, writes_at_once: int = WRITES_AT_ONCE) -> DataFrame:
+    """Which value each put wrote, from when it held and which write ended it.
+
+    ``next_seq`` and ``valid_to`` belong to the next put or delete of the same
+    cell; both are null for cells that still stand.
+
+    A cell may receive most of the log's writes, so its writes are ordered
+    within ranges of ``seq`` only.  Each range also gets the cell's first write
+    of its next range, which ends the last one here.
+    """
+    span = F.floor(F.col("seq") / writes_at_once).alias("_range")
+    writes = mutations.select(*CELL_KEY, span, "seq", "written_at", "value", (F.col("op") == "put").alias("_put"))
+    firsts = writes.groupBy(*CELL_KEY, "_range").agg(F.min_by(F.struct("seq", "written_at"), "seq").alias("_first"))
+    ranges = Window.partitionBy(*CELL_KEY).orderBy("_range")
+    ends = (firsts.withColumn("_first", F.lead("_first").over(ranges)).where(F.col("_first").isNotNull())
+            .select(*CELL_KEY, "_range", "_first.*", F.lit(None).cast("string").alias("value"), F.lit(False).alias("_put")))
+    in_range = Window.partitionBy(*CELL_KEY, "_range").orderBy("seq")
+    return (writes.unionByName(ends)
+            .withColumns({"next_seq": F.lead("seq").over(in_range), "valid_to": F.lead("written_at").over(in_range)})
+            .where("_put")
+            .select("seq", *CELL_KEY, "value", F.col("written_at").alias("valid_from"), "next_seq", "valid_to"))
+
+
 def scan_column(cells: DataFrame, family: str = "info", qualifier: str = "city") -> DataFrame:
     """One row per row having a cell in ``family``: that row's ``qualifier``
     value, null when missing."""
@@ -112,8 +140,9 @@ def spec_cells(lines: DataFrame, spec: str = DEFAULT_SPEC, sep: str = ",") -> Da
     """
     targets = parse_spec(spec)
     fields = split_fields(F.col("value"), sep)
-    spec_arr = F.array(*[F.struct(F.lit(f).alias("family"), F.lit(q).alias("qualifier")) for f, q in targets])
-    pairs = F.arrays_zip(spec_arr.alias("s"), F.slice(fields, 2, max(len(targets), 1)).alias("v"))
+    spec_arr = (F.array(*[F.struct(F.lit(f).alias("family"), F.lit(q).alias("qualifier")) for f, q in targets])
+                .cast("array<struct<family: string, qualifier: string>>"))
+    pairs = F.arrays_zip(spec_arr.alias("s"), F.slice(fields, 2, len(targets)).alias("v"))
     rows = (lines.select("line_id", F.get(fields, 0).alias("row_key"), F.explode(pairs).alias("p"))
             .where(F.col("row_key").isNotNull() & (F.col("row_key") != "") & F.col("p.v").isNotNull()))
     return rows.select("line_id", "row_key", F.col("p.s.family").alias("family"),

@@ -54,6 +54,11 @@ def cell_state(spark: SparkSession, base: str) -> DataFrame:
     return c.cell_state(_mutations(spark, base))
 
 
+def cell_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every value the cell table has held, from when and until which write."""
+    return c.cell_history(_mutations(spark, base))
+
+
 def scan_column(spark: SparkSession, base: str, family: str = "info", qualifier: str = "city") -> DataFrame:
     """One column of a family for every row having a cell in that family."""
     return c.scan_column(c.cell_state(_mutations(spark, base)), family, qualifier)

@@ -11,9 +11,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitepulse.operators import delivery
 from sitepulse.operators import events as ev
 from sitepulse.operators import leaderboards as lb
 from sitepulse.operators import metrics as m
+from sitepulse.operators import visits as v
 from sitepulse.sources.tables import SITE_MESSAGES, read_table, spread_if_undersplit
 
 
@@ -205,3 +207,25 @@ def store_messages_by_record(spark: SparkSession, base: str, table: str, path: s
     from sitepulse.sinks.tables import save_bucketed
 
     save_bucketed(read_table(spark, base, SITE_MESSAGES), table, ev.RECORD_KEY, buckets, path)
+
+
+def hourly_leaderboard_history(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """The top articles and searches as they stood at the end of every hour of arrival."""
+    events = _valid(spark, base, extra=["kafka_ts"], types=[m.ARTICLE_VIEW, m.SEARCH],
+                    columns=["type_id", "article_id", "search_content"])
+    return lb.hourly_boards(events, read_table(spark, base, SITE_MESSAGES), n)
+
+
+def visit_sessions(spark: SparkSession, base: str, gap_ms: int = v.HALF_HOUR_MS) -> DataFrame:
+    """Sessions of each user: first and last visit and their number."""
+    return v.visit_sessions(_valid(spark, base, types=[m.VISIT], columns=["type_id", "user_id", "event_ms"]), gap_ms)
+
+
+def visitor_retention(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
+    """Distinct visitors per day, and how many of them also visited the day before."""
+    return v.visitor_retention_from_records(_records(spark, base, tz))
+
+
+def delivery_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Missing and repeated offsets per topic and partition of the message bus."""
+    return delivery.delivery_audit(read_table(spark, base, SITE_MESSAGES))
