@@ -213,14 +213,19 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def _records_where(classified: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
-    """Distinct records that meet a condition on their validation outcome.
+def _rows_where(classified: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Records, copies included, that meet a condition on their validation outcome.
 
     The rows are dropped by a generator, not a filter: Spark would push a
     filter into the parse and repeat it for every field the rules look at.
     """
     rows = F.when(condition, F.array(F.struct(*columns)))
-    return distinct_records(classified.select(*RECORD_KEY, F.inline(rows)))
+    return classified.select(*RECORD_KEY, F.inline(rows))
+
+
+def _records_where(classified: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Distinct records that meet a condition on their validation outcome."""
+    return distinct_records(_rows_where(classified, condition, columns))
 
 
 def message_values(messages: DataFrame) -> DataFrame:
@@ -234,6 +239,15 @@ def parse_events(messages: DataFrame) -> DataFrame:
     return distinct_records(parsed)
 
 
+def valid_rows(messages: DataFrame, tz: str = "UTC", extra: list[str] | None = None,
+               types: list[int] | None = None, columns: list[str] | None = None) -> DataFrame:
+    """As :func:`valid_events`, with copies of records; nothing is shuffled."""
+    wanted = F.col("reason") == VALID
+    if types is not None:
+        wanted = wanted & F.col("type_id").isin(*types)
+    return _rows_where(classify_messages(messages, tz), wanted, [*(extra or []), *(columns or EVENT_COLUMNS)])
+
+
 def valid_events(messages: DataFrame, tz: str = "UTC", extra: list[str] | None = None,
                  types: list[int] | None = None, columns: list[str] | None = None) -> DataFrame:
     """Valid events, one row per record.
@@ -242,10 +256,7 @@ def valid_events(messages: DataFrame, tz: str = "UTC", extra: list[str] | None =
     columns by default) besides the record key go through the shuffle that
     removes copies.
     """
-    wanted = F.col("reason") == VALID
-    if types is not None:
-        wanted = wanted & F.col("type_id").isin(*types)
-    return _records_where(classify_messages(messages, tz), wanted, [*(extra or []), *(columns or EVENT_COLUMNS)])
+    return distinct_records(valid_rows(messages, tz, extra, types, columns))
 
 
 def clean_events(messages: DataFrame) -> DataFrame:

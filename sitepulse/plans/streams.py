@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sitepulse.operators import text as t
+from sitepulse.operators.counters import compare_counters
 from sitepulse.session import new_run_dir
 from sitepulse.sources.tables import (
     ACCESS_LINES,
@@ -26,6 +27,7 @@ from sitepulse.sources.tables import (
     read_table,
     stream_table,
 )
+from sitepulse.streaming import event_archive as ea
 from sitepulse.streaming import site_metrics as sm
 from sitepulse.streaming import text_streams as ts
 from sitepulse.streaming.runner import AVAILABLE_NOW, run_available
@@ -44,6 +46,20 @@ def _run_dir(spark: SparkSession, name: str, run_dir: str | None) -> str:
     return run_dir or new_run_dir(spark, name)
 
 
+def _stream_in_batches(spark: SparkSession, base: str, name: str, run_dir: str, time_col: str,
+                       batches: int = 4) -> DataFrame:
+    """Replay a table in several micro-batches, also if it is stored in fewer files.
+
+    Such a table is first laid out in the run's folder by time of arrival.
+    """
+    table = read_table(spark, base, name)
+    files = len(table.inputFiles())
+    if files < batches:
+        table.repartitionByRange(batches, time_col).write.mode("errorifexists").parquet(f"{run_dir}/{name}.parquet")
+        base, files = run_dir, len(spark.read.parquet(f"{run_dir}/{name}.parquet").inputFiles())
+    return stream_table(spark, base, name, table.schema, min(-(-files // batches), MAX_FILES_PER_TRIGGER))
+
+
 def run_site_metrics(spark: SparkSession, base: str, run_dir: str | None = None,
                      refresh_seconds: float = 3600.0, top_n: int = 10,
                      trigger: dict | None = None) -> str:
@@ -63,15 +79,37 @@ def site_metrics_stream(spark: SparkSession, base: str) -> DataFrame:
     return sm.read_site_counters(spark, run_site_metrics(spark, base))
 
 
+def counter_store_compaction(spark: SparkSession, base: str) -> DataFrame:
+    """Every counter as read from the site stream's log and, after its compaction, from the snapshot alone."""
+    out = new_run_dir(spark, "counter-log")
+    cfg = sm.SiteStreamConfig(out_dir=out, checkpoint=f"{out}/_checkpoint", refresh_seconds=float("inf"),
+                              state_partitions=spark.sparkContext.defaultParallelism)
+    messages = _stream_in_batches(spark, base, SITE_MESSAGES, out, "kafka_ts")
+    run_available(sm.start_site_metrics(spark, messages, cfg, AVAILABLE_NOW))
+    logged = sm.read_site_counters(spark, out)  # the log stays where it is
+    sm.compact_site_counters(spark, out)
+    return compare_counters(logged, sm.read_site_counters(spark, out), "before", "after")
+
+
+def event_archive(spark: SparkSession, base: str, run_dir: str | None = None) -> DataFrame:
+    """Archive all valid events by day and type as a stream, and report each part of the archive."""
+    out = _run_dir(spark, "event-archive", run_dir)
+    run_available(ea.start_event_archive(
+        spark, _stream(spark, base, SITE_MESSAGES), f"{out}/events", f"{out}/_checkpoint", AVAILABLE_NOW,
+        state_partitions=spark.sparkContext.defaultParallelism))
+    return ea.archive_report(ea.read_archive(spark, f"{out}/events"))
+
+
 def leaderboard_refresh_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The leaderboard files left by the site metrics stream: board, rank, line.
+    """The last leaderboards that the site metrics stream exported: board, rank, line, batch_id.
 
-    Ranks are recomputed from the lines (count descending, key ascending),
-    which is the order the export wrote them in.
+    The stream exports after its first micro-batch and then at most once an
+    hour; ``batch_id`` is the micro-batch after which it did.  Ranks are
+    recomputed from the lines (count descending, key ascending), which is the
+    order the export wrote them in.
     """
     out = run_site_metrics(spark, base)
-    # A replay may end within the hour after the last refresh: export what it ended with.
-    sm.export_boards(spark, out, 10)
+    batch_id = sm.last_refresh(spark, out)[1]
     boards = []
     for name in ("articles", "searches"):
         lines = spark.read.text(f"{out}/{sm.BOARDS}/{name}")
@@ -80,7 +118,7 @@ def leaderboard_refresh_stream(spark: SparkSession, base: str) -> DataFrame:
     count = F.regexp_extract("line", r",(-?[0-9]+)$", 1).cast("bigint")
     key = F.regexp_replace("line", r",-?[0-9]+$", "")
     w = Window.partitionBy("board").orderBy(count.desc(), key.asc())
-    return lines.select("board", F.row_number().over(w).alias("rank"), "line")
+    return lines.select("board", F.row_number().over(w).alias("rank"), "line", F.lit(batch_id).cast("long").alias("batch_id"))
 
 
 def _text_lines(spark: SparkSession, base: str, sources=t.TEXT_SOURCES) -> DataFrame:

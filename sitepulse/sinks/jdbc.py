@@ -10,15 +10,16 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-# Column types of the word count table; the word column holds any token whole.
-WORDCOUNT_TYPES = "word VARCHAR(32672), wordcount BIGINT"
+# Column types of the word count table.  Databases allow 16,000 characters in a
+# row whose characters take up to four bytes; some allow fewer or more.
+WORDCOUNT_TYPES = "word VARCHAR(16000), wordcount BIGINT"
 
 
 def append_rows(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
-                batch_size: int = 10_000) -> None:
-    """Append ``df`` to ``table`` (created with :data:`WORDCOUNT_TYPES` if absent)."""
+                batch_size: int = 10_000, column_types: str = WORDCOUNT_TYPES) -> None:
+    """Append ``df`` to ``table``, which is created with ``column_types`` if absent."""
     (df.write.mode("append").option("batchsize", batch_size)
-     .option("createTableColumnTypes", WORDCOUNT_TYPES)
+     .option("createTableColumnTypes", column_types)
      .jdbc(url, table, properties=properties or {}))
 
 
@@ -36,24 +37,28 @@ def upsert_statements(table: str, staging: str) -> list[str]:
     ]
 
 
-def upsert_rows(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
+def upsert_rows(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+                column_types: str = WORDCOUNT_TYPES, indexed: bool = False) -> None:
     """Write the counts in ``df`` (``word, wordcount``, each word once) over those in ``table``.
 
     The rows go to a staging table of their own, which is dropped afterwards,
     and from there to ``table`` in one transaction.  Running it again with the
-    same rows leaves the same table.
+    same rows leaves the same table.  ``indexed`` puts an index on the staged
+    words; the database must allow one on a column of their type.
     """
     staging = f"{table}_{uuid4().hex[:12]}"
     jvm = df.sparkSession.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in (properties or {}).items():
         props.setProperty(k, v)
-    append_rows(df, url, staging, properties)
+    append_rows(df, url, staging, properties, column_types=column_types)
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
         conn.setAutoCommit(False)
         statement = conn.createStatement()
         try:
+            if indexed:
+                statement.executeUpdate(f"CREATE INDEX {staging}_word ON {staging} (word)")
             for sql in upsert_statements(table, staging):
                 statement.executeUpdate(sql)
             conn.commit()

@@ -7,7 +7,9 @@ mode, so a second attempt replaces the first instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_unit(df: DataFrame, folder: str, unit: str, value) -> None:
@@ -30,12 +32,29 @@ def save_bucketed(df: DataFrame, table: str, keys: list[str], buckets: int, path
      .option("path", path).saveAsTable(table))
 
 
-def target_has_output(spark, path: str) -> bool:
-    """Whether ``path`` already holds a completed Spark write (a _SUCCESS marker)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS"))
+def completed_writes(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Names of the subfolders of ``folder`` that hold a completed Spark write, the last ones first.
+
+    Numbers behind a ``=`` count by value: ``batch_id=10`` comes before ``batch_id=9``.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+
+    def order(name: str) -> tuple[int, str]:
+        value = name.rpartition("=")[2]
+        return (int(value) if value.isdecimal() else -1, name)
+
+    for name in sorted(names, key=order, reverse=True):
+        if fs.exists(hadoop.Path(f"{folder}/{name}/_SUCCESS")):
+            yield name
+
+
+def last_unit(spark: SparkSession, folder: str) -> int | None:
+    """The highest number for which :func:`write_unit` has completed a folder."""
+    name = next(completed_writes(spark, folder), None)
+    return None if name is None else int(name.rpartition("=")[2])
 
 
 def write_new(df: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -11,8 +11,8 @@ Design:
   whatever order partitions are read.  The keys seen so far stay in RocksDB
   on the executors' disks, so this state grows with the number of records.
   Records are parsed where they are read; only parsed columns are shuffled.
-* Each micro-batch writes three delta tables to ``<out>/<name>/batch_id=<n>``
-  in overwrite mode, so a replayed batch replaces its own output:
+* Each micro-batch writes three delta tables to folders ``batch_id=<n>`` in
+  overwrite mode, so a replayed batch replaces its own output:
 
   - ``deltas``        additive counters (store, row_key, qualifier, count);
   - ``visitor_days``  the batch's distinct (day, user_id) pairs, from which the
@@ -21,6 +21,9 @@ Design:
 
 * The counter store is the newest snapshot plus later deltas plus the
   distinct counts, read by :func:`read_site_counters`.
+* Compaction folds the log into a snapshot ``upto=<n>``.  Later batches start a
+  new log ``after=<n>``, so the folded ones are never listed or read again and
+  can be deleted or archived at any time.
 * After a batch's counter writes, when the last export is older than
   ``refresh_seconds`` (an hour), the top-N article and search boards are
   re-exported, after compacting the delta log into a new snapshot when
@@ -45,11 +48,11 @@ from sitepulse.operators import events as ev
 from sitepulse.operators import metrics as m
 from sitepulse.operators.leaderboards import leaderboard_line, top_n
 from sitepulse.sinks.files import write_lines
-from sitepulse.sinks.tables import write_unit
+from sitepulse.sinks.tables import last_unit, write_unit
+from sitepulse.streaming.runner import EVERY_5_SECONDS, large_state
 
 DELTAS, VISITOR_DAYS, QUARANTINE, BOARDS, SNAPSHOT, VISITOR_SNAPSHOT = (
     "deltas", "visitor_days", "quarantine", "leaderboards", "snapshot", "visitor_snapshot")
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass
@@ -99,21 +102,25 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _since_snapshot(spark: SparkSession, out_dir: str, log: str, snapshot: str) -> tuple[DataFrame | None, DataFrame | None]:
-    """The newest snapshot of a log, and the log's later batches."""
-    rows, snapshots = _read_or_none(spark, f"{out_dir}/{log}"), _read_or_none(spark, f"{out_dir}/{snapshot}")
-    if snapshots is None:
-        return None, rows
-    upto = snapshots.agg(F.max("upto")).first()[0]
-    later = None if rows is None else rows.where(F.col("batch_id") > F.lit(upto))
-    return snapshots.where(F.col("upto") == F.lit(upto)).drop("upto"), later
+def _snapshot(spark: SparkSession, out_dir: str) -> int:
+    """The last batch in the newest snapshot; -1 without one."""
+    upto = last_unit(spark, f"{out_dir}/{SNAPSHOT}")
+    return -1 if upto is None else upto
+
 
+def _folded_and_later(spark: SparkSession, out_dir: str, snapshot: str, log: str, upto: int) -> list[DataFrame]:
+    """What there is of a snapshot and of the log after it."""
+    parts = [spark.read.parquet(f"{out_dir}/{snapshot}/upto={upto}") if upto >= 0 else None,
+             _read_or_none(spark, f"{out_dir}/{log}/after={upto}")]
+    return [part for part in parts if part is not None]
 
-def _visitor_days(spark: SparkSession, out_dir: str) -> DataFrame | None:
+
+def _visitor_days(spark: SparkSession, out_dir: str, upto: int) -> DataFrame:
     """Distinct (day, user_id) pairs of all batches."""
-    parts = [p.select("day", "user_id") for p in _since_snapshot(spark, out_dir, VISITOR_DAYS, VISITOR_SNAPSHOT)
-             if p is not None]
-    return None if not parts else (parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])).distinct()
+    pairs = spark.createDataFrame([], "day string, user_id string")
+    for part in _folded_and_later(spark, out_dir, VISITOR_SNAPSHOT, VISITOR_DAYS, upto):
+        pairs = pairs.unionByName(part.select(F.col("day").cast("string"), "user_id"))
+    return pairs.distinct()
 
 
 def read_site_counters(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -122,21 +129,16 @@ def read_site_counters(spark: SparkSession, out_dir: str) -> DataFrame:
     Keyed counts are the newest snapshot (if any) plus the deltas of later
     batches; distinct visitors per day count distinct users over all
     visitor-day pairs; the five totals are folded from those and are always
-    present.
+    present.  A compaction that runs meanwhile changes nothing.
     """
-    snapshot, deltas = _since_snapshot(spark, out_dir, DELTAS, SNAPSHOT)
-    pairs = _visitor_days(spark, out_dir)
-    schema = "store string, row_key string, qualifier string, count bigint"
-    keyed = spark.createDataFrame([], schema)
-    if snapshot is not None:
-        keyed = keyed.unionByName(snapshot.select("store", "row_key", "qualifier", "count"))
-    if deltas is not None:
-        keyed = c.increment_counters(keyed, deltas)
-    if pairs is not None:
-        distinct = (pairs.groupBy("day").agg(F.count("user_id").alias("count"))
-                    .select(F.lit("visit").alias("store"), F.col("day").alias("row_key"),
-                            F.lit(c.DISTINCT).alias("qualifier"), F.col("count").cast("bigint")))
-        keyed = keyed.unionByName(distinct)
+    upto = _snapshot(spark, out_dir)
+    keyed = spark.createDataFrame([], "store string, row_key string, qualifier string, count bigint")
+    for part in _folded_and_later(spark, out_dir, SNAPSHOT, DELTAS, upto):
+        keyed = c.increment_counters(keyed, part)
+    distinct = (_visitor_days(spark, out_dir, upto).groupBy("day").agg(F.count("user_id").alias("count"))
+                .select(F.lit("visit").alias("store"), F.col("day").alias("row_key"),
+                        F.lit(c.DISTINCT).alias("qualifier"), F.col("count").cast("bigint")))
+    keyed = keyed.unionByName(distinct)
     return keyed.unionByName(c.totals_from_keyed(keyed))
 
 
@@ -145,21 +147,20 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def compact_site_counters(spark: SparkSession, out_dir: str) -> None:
-    """Fold the delta log and the visitor pairs into snapshots (a roll-up for long runs).
+    """Fold all complete batches of the log into a new snapshot, which takes their place.
 
-    Snapshots are versioned by the last batch id they include,
-    ``snapshot/upto=<n>``; readers take the newest and add only later
-    deltas, so a snapshot is never rewritten in place and reads cost the
-    size of the store, not the length of the history.
+    A running stream compacts its own log; call this only between runs.  Reads
+    then cost the size of the store, not the length of the history.  Returning visitors stay exact, as the snapshot keeps the visitor pairs.
     """
-    deltas = _read_or_none(spark, f"{out_dir}/{DELTAS}")
-    if deltas is None:
+    before = _snapshot(spark, out_dir)
+    upto = last_unit(spark, f"{out_dir}/{DELTAS}/after={before}")
+    if upto is None:
         return
-    upto = deltas.agg(F.max("batch_id")).first()[0]
     current = (read_site_counters(spark, out_dir).where(F.col("qualifier") == c.COUNT)
                .where(~((F.col("store") == "total") & F.col("row_key").isin(*m.TOTAL_NAMES))))
+    # The counters come last: a snapshot without them does not count.
+    _visitor_days(spark, out_dir, before).write.mode("overwrite").parquet(f"{out_dir}/{VISITOR_SNAPSHOT}/upto={upto}")
     current.write.mode("overwrite").parquet(f"{out_dir}/{SNAPSHOT}/upto={upto}")
-    _visitor_days(spark, out_dir).write.mode("overwrite").parquet(f"{out_dir}/{VISITOR_SNAPSHOT}/upto={upto}")
 
 
 def export_boards(spark: SparkSession, out_dir: str, n: int) -> DataFrame:
@@ -177,23 +178,16 @@ def export_boards(spark: SparkSession, out_dir: str, n: int) -> DataFrame:
     return boards[0].unionByName(boards[1])
 
 
-def _last_refresh(spark: SparkSession, out_dir: str) -> float | None:
+def last_refresh(spark: SparkSession, out_dir: str) -> tuple[float | None, int | None]:
+    """When the boards were last exported (epoch seconds), and after which batch."""
     log = _read_or_none(spark, f"{out_dir}/{BOARDS}/_refresh_log")
-    if log is None:
-        return None
-    return log.agg(F.max("refreshed_at")).first()[0]
-
-
-def _last_snapshot(spark: SparkSession, out_dir: str) -> int:
-    snapshots = _read_or_none(spark, f"{out_dir}/{SNAPSHOT}")
-    upto = snapshots.agg(F.max("upto")).first()[0] if snapshots is not None else None
-    return -1 if upto is None else upto
+    return (None, None) if log is None else tuple(log.agg(F.max("refreshed_at"), F.max_by("batch_id", "refreshed_at")).first())
 
 
 def make_batch_writer(spark: SparkSession, cfg: SiteStreamConfig):
     """The ``foreachBatch`` function of the stream."""
-    state = {"last_refresh": _last_refresh(spark, cfg.out_dir),
-             "last_snapshot": _last_snapshot(spark, cfg.out_dir)}
+    state = {"last_refresh": last_refresh(spark, cfg.out_dir)[0],
+             "last_snapshot": _snapshot(spark, cfg.out_dir)}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -202,9 +196,10 @@ def make_batch_writer(spark: SparkSession, cfg: SiteStreamConfig):
                 return
             write_unit(batch.where(F.col("status") == "rejected").select(*ev.RECORD_KEY, "value", "reason"),
                        f"{cfg.out_dir}/{QUARANTINE}", "batch_id", batch_id)
-            valid = batch.where(F.col("reason") == ev.VALID)
-            write_unit(additive_deltas(valid), f"{cfg.out_dir}/{DELTAS}", "batch_id", batch_id)
-            write_unit(visitor_day_pairs(valid), f"{cfg.out_dir}/{VISITOR_DAYS}", "batch_id", batch_id)
+            valid, log = batch.where(F.col("reason") == ev.VALID), f"after={state['last_snapshot']}"
+            if batch_id > state["last_snapshot"]:  # else a batch that runs again after it was folded
+                write_unit(visitor_day_pairs(valid), f"{cfg.out_dir}/{VISITOR_DAYS}/{log}", "batch_id", batch_id)
+                write_unit(additive_deltas(valid), f"{cfg.out_dir}/{DELTAS}/{log}", "batch_id", batch_id)
         finally:
             batch.unpersist()
         now = time.time()
@@ -212,7 +207,7 @@ def make_batch_writer(spark: SparkSession, cfg: SiteStreamConfig):
         if last is None or now - last >= cfg.refresh_seconds:
             if batch_id - state["last_snapshot"] >= cfg.compact_every_batches:
                 compact_site_counters(spark, cfg.out_dir)
-                state["last_snapshot"] = batch_id
+                state["last_snapshot"] = _snapshot(spark, cfg.out_dir)
             export_boards(spark, cfg.out_dir, cfg.top_n)
             spark.createDataFrame([(now, batch_id)], "refreshed_at double, batch_id long") \
                 .write.mode("append").parquet(f"{cfg.out_dir}/{BOARDS}/_refresh_log")
@@ -234,23 +229,12 @@ def start_site_metrics(spark: SparkSession, messages: DataFrame, cfg: SiteStream
                        trigger: dict | None = None) -> StreamingQuery:
     """Start the stream; ``trigger`` defaults to a 5-second processing time.
 
-    The query keeps its state in RocksDB and, with ``cfg.state_partitions``,
-    is planned with that many shuffle partitions; a started query keeps its own
-    copy of the session settings, so they are restored right after the start.
+    The query keeps its state in RocksDB, in ``cfg.state_partitions`` parts if
+    that is set.
     """
-    trigger = trigger or {"processingTime": "5 seconds"}
-    own = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
-    if cfg.state_partitions:
-        own["spark.sql.shuffle.partitions"] = str(cfg.state_partitions)
-    previous = {key: spark.conf.get(key) for key in own}
-    for key, value in own.items():
-        spark.conf.set(key, value)
-    try:
+    with large_state(spark, cfg.state_partitions):
         return (validated_stream(messages, cfg.tz).writeStream
                 .foreachBatch(make_batch_writer(spark, cfg))
                 .option("checkpointLocation", cfg.checkpoint)
-                .trigger(**trigger)
+                .trigger(**(trigger or EVERY_5_SECONDS))
                 .start())
-    finally:
-        for key, value in previous.items():
-            spark.conf.set(key, value)
