@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -44,6 +45,32 @@ def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterato
     return df.mapInArrow(run, schema)
 
 
+#: Numbered rows of a matrix, or pieces of a long vector, of which many tasks each hold a summand.
+SUMMANDS = "row int, sums array<double>"
+VECTORS = pa.list_(pa.float64())
+
+
+def summands(rows: Iterable[np.ndarray]) -> pa.RecordBatch:
+    """A task's own part of the sums, for :func:`added_up`."""
+    rows = list(rows)
+    return pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()), pa.array(rows, VECTORS)], ["row", "sums"])
+
+
+def added_up(parts: DataFrame, n: int) -> list[np.ndarray]:
+    """The sums over all tasks of the ``n`` rows in ``parts``; the driver gets one vector for each."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for row, sums in zip(batch.column(0).to_pylist(), batch.column(1)):
+                total[row] = total.get(row, 0) + sums.values.to_numpy()
+        yield pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.int32()), pa.array(total.values(), VECTORS)],
+                                         ["row", "sums"])
+
+    found = {row: np.array(sums) for row, sums in map_batches(parts.repartition("row"), add, fields(SUMMANDS)).collect()}
+    return [found.get(i, np.zeros(0)) for i in range(n)]
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], rows: int = TEXTS_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows``."""
     for batch in batches:

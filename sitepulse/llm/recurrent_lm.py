@@ -4,15 +4,17 @@ The model reads a document word by word and keeps its state to the end.  Its
 output is factored: a softmax over classes, then one over the words of the
 class.  The most frequent words have closed classes of their own, whose inner
 softmax depends on the state; every other word belongs to the open class of
-its ending, inside which corpus counts decide.  The weights are fitted with
-truncated backpropagation on a sample; word counts come from all training
-documents.
+its ending, inside which corpus counts decide.  Word counts and weights both come
+from all training documents; the weights are fitted with truncated
+backpropagation in parallel tasks and averaged.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from copy import deepcopy
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +23,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from sitepulse.llm.frames import documents, fields, map_batches, small_batches, texts_of, written
+from sitepulse.llm.frames import (SUMMANDS, added_up, documents, fields, map_batches, small_batches, summands, texts_of,
+                                   written)
 
 #: Every tenth document (by the CRC-32 of its id) is held out of counts and fit.
 HELD_OUT = 10
-#: Documents that the weights are fitted on, and how often.
-SAMPLE, PASSES = 2_000, 2
+#: Shares of the training documents after which the tasks' weights are averaged.
+ROUNDS = 2
 #: Frequent words whose counts every task has; the rest are joined.
 FREQUENT = 100_000
-CLOSED, INNER, OPEN = 48, 64, 96
-HIDDEN, WINDOW, LANES = 24, 32, 64
+CLOSED, INNER, OPEN = 24, 40, 40
+HIDDEN, WINDOW, LANES = 16, 32, 256
+RATE = 0.01
 SMOOTHING = 0.1
 #: Stands for the end of a document; no word holds white space.
 END = b"\n"
 WORDS_AT_ONCE = 1_000_000
 TEXTS_AT_ONCE = 2_048
+#: Texts of more characters wait for others like them, until they have this many together.
+LONG, LONG_AT_ONCE = 8_000, 10_000_000
 
 
 def words_of(text: str) -> list[bytes]:
@@ -78,12 +84,12 @@ class Vocabulary:
     def __init__(self, frequent: list[tuple[bytes, int]], endings: list[tuple[bytes, int, int]]):
         """``frequent``: words and counts, the most frequent first; ``endings``: last two bytes, tokens, words."""
         self.tokens, self.distinct = sum(e[1] for e in endings), sum(e[2] for e in endings)
-        self.count = dict(frequent)
+        count = dict(frequent)
         listed = [END] + [word for word, _ in frequent[:CLOSED * INNER] if word != END]
-        self.closed = {word: i for i, word in enumerate(listed[:CLOSED * INNER])}
+        closed = {word: i for i, word in enumerate(listed[:CLOSED * INNER])}
         left = {ending: [n, v] for ending, n, v in endings}
-        for word in self.closed.keys() & self.count.keys():
-            left[word[-2:]][0] -= self.count[word]
+        for word in closed.keys() & count.keys():
+            left[word[-2:]][0] -= count[word]
             left[word[-2:]][1] -= 1
         common = sorted(left, key=lambda e: (-left[e][0], e))[:OPEN - 1]
         self.ending = {ending: i for i, ending in enumerate(common)}
@@ -91,20 +97,30 @@ class Vocabulary:
         for ending, counts in left.items():
             mass[self.ending.get(ending, OPEN - 1)] += counts
         self.open_mass = mass[:, 0]
-        #: Subtracted from log10(count + smoothing) inside an open class.
-        self.open_norm = np.log10(mass[:, 0] + SMOOTHING * (mass[:, 1] + 1))
         self.norm = np.log10(self.tokens + SMOOTHING * (self.distinct + 1))
-        closed = np.zeros(CLOSED * INNER)
-        closed[:len(self.closed)] = [self.count.get(word, 0) + SMOOTHING for word in self.closed]
-        self.closed_mass = closed.reshape(CLOSED, INNER)
-        open_unit = CLOSED * INNER
-        #: Unit of each frequent word: its number among the closed ones, or that of its open class behind them.
-        self.unit = {word: open_unit + self.ending.get(word[-2:], OPEN - 1) for word in self.count} | self.closed
-
-    def units(self, words: list[bytes]) -> np.ndarray:
-        unit, ending = self.unit, self.ending
-        return np.array([u if (u := unit.get(w)) is not None else CLOSED * INNER + ending.get(w[-2:], OPEN - 1)
-                         for w in words], np.int16)
+        inner = np.zeros(CLOSED * INNER)
+        inner[:len(closed)] = [count.get(word, 0) + SMOOTHING for word in closed]
+        self.closed_mass = inner.reshape(CLOSED, INNER)
+        #: A number for each frequent word; the arrays below have the word's data at that place, and at the last
+        #: place what holds for all other words.
+        self.number = {word: i for i, word in enumerate(count)}
+        self.log_count = np.array([*(np.log10(n + SMOOTHING) for n in count.values()), 0.0])
+        self.unit = np.array([*(closed.get(w, self.open_unit(w)) for w in count), 0], np.int16)
+        #: What a word adds to the score of its unit: its share of an open class, nothing in a closed one.
+        share = np.log10(mass[:, 0] + SMOOTHING * (mass[:, 1] + 1))
+        self.in_unit = np.concatenate([np.zeros(CLOSED * INNER), -share])
+
+    def open_unit(self, word: bytes) -> int:
+        """The unit of a word without one of its own: its open class."""
+        return 0 if word == END else CLOSED * INNER + self.ending.get(word[-2:], OPEN - 1)
+
+    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Numbers (the last place for words that are not frequent) and units of the words, and where the others lie."""
+        other = len(self.number)
+        numbers = np.fromiter(map(self.number.get, words, repeat(other)), np.int32, len(words))
+        units, others = self.unit[numbers], np.flatnonzero(numbers == other)
+        units[others] = [self.open_unit(words[i]) for i in others.tolist()]
+        return numbers, units, others
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -115,6 +131,7 @@ class RecurrentModel:
     """A gated recurrent unit over word units with a class-factored softmax."""
 
     def __init__(self, vocabulary: Vocabulary, seed: int = 7):
+        self.updates, self.moments = 0, {}
         random, h = np.random.default_rng(seed), HIDDEN
         draw = lambda *shape: (random.standard_normal(shape) * 0.1).astype(np.float32)
         inner = vocabulary.closed_mass
@@ -154,7 +171,7 @@ class RecurrentModel:
             slopes["outer"], slopes["outer_bias"] = states.T @ error, error.sum(axis=0)
             by_state = error @ w["outer"].T
             slopes["inner"], slopes["inner_bias"] = np.zeros_like(w["inner"]), np.zeros_like(w["inner_bias"])
-        order = np.argsort(cls, kind="stable")
+        order = np.argsort(cls.astype(np.int8), kind="stable")
         ends = np.searchsorted(cls[order], np.arange(CLOSED + 1))
         for c in range(CLOSED):
             own = order[ends[c]:ends[c + 1]]
@@ -171,36 +188,33 @@ class RecurrentModel:
                     by_state[own] += error @ w["inner"][c].T
         return found if slopes is None else (found, by_state)
 
-    def fit(self, texts: list[np.ndarray], passes: int = PASSES, rate: float = 0.01) -> None:
-        """Truncated backpropagation over the texts, laid end to end in parallel lanes."""
-        stream = np.concatenate([np.zeros(1, np.int16), *texts]).astype(np.int64)
-        length = (len(stream) - 1) // LANES
-        if length < 1:
-            return
-        inputs, targets = (stream[i:i + length * LANES].reshape(LANES, length).T for i in (0, 1))
-        first = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        second = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        n, steps = 0, passes * -(-length // WINDOW)
-        for _ in range(passes):
-            state = np.zeros((LANES, HIDDEN), np.float32)
-            for begin in range(0, length, WINDOW):
-                some, wanted = inputs[begin:begin + WINDOW], targets[begin:begin + WINDOW]
-                states, kept = [], []
-                for units in some:
-                    state = np.where(units[:, None] == 0, np.float32(0), state)  # a document begins
-                    state, memory = self.step(state, units)
-                    states.append(state)
-                    kept.append(memory)
-                slopes: dict[str, np.ndarray] = {}
-                _, by_state = self.log_likelihood(np.concatenate(states), wanted.ravel(), slopes)
-                self._back(by_state.reshape(len(some), LANES, HIDDEN), kept, slopes)
-                n += 1
-                for name, slope in slopes.items():
-                    slope = np.clip(slope / wanted.size, -0.1, 0.1)
-                    first[name] += 0.1 * (slope - first[name])
-                    second[name] += 0.01 * (slope * slope - second[name])
-                    size = rate * (1 - 0.9 * n / steps) / (1 - 0.9 ** n) * np.sqrt(1 - 0.99 ** n)
-                    self.weights[name] -= (size * first[name] / (np.sqrt(second[name]) + 1e-6)).astype(np.float32)
+    def fit(self, stream: np.ndarray, rate: float = RATE) -> None:
+        """Truncated backpropagation over texts laid end to end, read in parallel lanes."""
+        stream = np.concatenate([np.zeros(1, np.int16), stream]).astype(np.int64)
+        lanes = min(LANES, 1 + len(stream) // (64 * WINDOW))  # few tokens still make some updates
+        length = (len(stream) - 1) // lanes
+        inputs, targets = (stream[i:i + length * lanes].reshape(lanes, length).T for i in (0, 1))
+        state = np.zeros((lanes, HIDDEN), np.float32)
+        for begin in range(0, length, WINDOW):
+            some, wanted = inputs[begin:begin + WINDOW], targets[begin:begin + WINDOW]
+            states, kept = [], []
+            for units in some:
+                state = state * (units != 0)[:, None]  # zero where a document begins
+                state, memory = self.step(state, units)
+                states.append(state)
+                kept.append(memory)
+            slopes: dict[str, np.ndarray] = {}
+            _, by_state = self.log_likelihood(np.concatenate(states), wanted.ravel(), slopes)
+            self._back(by_state.reshape(len(some), lanes, HIDDEN), kept, slopes)
+            self.updates += 1
+            n = self.updates
+            size = rate / np.sqrt(1 + n / 100) / (1 - 0.9 ** n) * np.sqrt(1 - 0.99 ** n)
+            for name, slope in slopes.items():
+                slope = np.clip(slope / wanted.size, -0.1, 0.1)
+                first, second = self.moments.setdefault(name, [np.zeros_like(slope), np.zeros_like(slope)])
+                first += 0.1 * (slope - first)
+                second += 0.01 * (slope * slope - second)
+                self.weights[name] -= (size * first / (np.sqrt(second) + 1e-6)).astype(np.float32)
 
     def _back(self, by_state: np.ndarray, kept: list[tuple], slopes: dict) -> None:
         h, w = HIDDEN, self.weights
@@ -214,16 +228,19 @@ class RecurrentModel:
             carry = read.copy()
             carry[:, 2 * h:] *= reset
             slopes["carry"] += state.T @ carry
-            after = np.where(units[:, None] == 0, 0, slope * keep + carry @ w["carry"].T)
+            after = (slope * keep + carry @ w["carry"].T) * (units != 0)[:, None]
             all_units.append(units)
             all_reads.append(read)
-        np.add.at(slopes["read"], np.concatenate(all_units), np.concatenate(all_reads))
+        units = np.concatenate(all_units)
+        order = np.argsort(units.astype(np.int16), kind="stable")
+        met, starts = np.unique(units[order], return_index=True)
+        slopes["read"][met] = np.add.reduceat(np.concatenate(all_reads)[order], starts)
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """The natural log-likelihood of each text's units, state carried from start to end."""
         total = np.zeros(len(texts))
         order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
-        for group in (order[i:i + 8 * LANES] for i in range(0, len(order), 8 * LANES)):
+        for group in (order[i:i + TEXTS_AT_ONCE] for i in range(0, len(order), TEXTS_AT_ONCE)):
             lengths = np.array([len(texts[i]) for i in group])
             state, last = np.zeros((len(group), HIDDEN), np.float32), np.zeros(len(group), np.int64)
             for begin in range(0, int(lengths[0]), WINDOW):
@@ -244,32 +261,65 @@ class RecurrentModel:
         return total
 
 
-def fit(texts: DataFrame, counts: DataFrame, n_frequent: int = FREQUENT) -> tuple[Vocabulary, RecurrentModel]:
-    """Vocabulary over all ``counts``, and weights fitted on a sample of ``texts`` (``doc_id, text``)."""
-    spark = texts.sparkSession
+def vocabulary_of(counts: DataFrame, n_frequent: int) -> Vocabulary:
     frequent = counts.orderBy(F.desc("n"), "word").limit(n_frequent).toArrow()
     endings = (counts.groupBy(F.expr("substring(word, -2, 2)").alias("ending"))  # at most 65,792 rows
                .agg(F.sum("n").alias("n"), F.count("*").alias("v")).toArrow())
-    vocabulary = Vocabulary(list(zip(*(c.to_pylist() for c in frequent.columns))),
-                            list(zip(*(c.to_pylist() for c in endings.columns))))
-    model = RecurrentModel(vocabulary)
-    shared, out = spark.sparkContext.broadcast(vocabulary), fields("units binary")
+    return Vocabulary(*(list(zip(*(c.to_pylist() for c in table.columns))) for table in (frequent, endings)))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            units = [shared.value.units(words_of(text)).tobytes() for text in texts_of(batch, "text")]
-            yield pa.RecordBatch.from_arrays([pa.array(units, pa.binary())], names=["units"])
 
-    ids = texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    sample = map_batches(texts.join(F.broadcast(ids), "doc_id", "left_semi"), encode, out).toArrow()
-    model.fit([np.frombuffer(units, np.int16) for units in sorted(sample["units"].to_pylist())])
-    return vocabulary, model
+def fit(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> RecurrentModel:
+    """Fit the weights on all ``texts`` (``doc_id, text``).
+
+    Each round takes an equal share of the texts.  Its tasks start from the
+    same weights and pass over their own texts; the next round starts from the
+    mean of their weights, each counted by its number of tokens.
+    """
+    spark, model = texts.sparkSession, RecurrentModel(vocabulary)
+    shapes = {name: weights.shape for name, weights in model.weights.items()}
+    turn = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)), F.lit(0))
+    for i in range(rounds):
+        shared = spark.sparkContext.broadcast((vocabulary, model))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vocabulary, model = shared.value
+            model, tokens, words = deepcopy(model), 0, []
+            for batch in chain(small_batches(batches), [None]):
+                words += [] if batch is None else chain.from_iterable(map(words_of, texts_of(batch, "text")))
+                if words and (batch is None or len(words) > WORDS_AT_ONCE):
+                    model.fit(vocabulary.look_up(words)[1])
+                    tokens, words = tokens + len(words), []
+            if tokens:
+                yield summands([np.array([tokens]), *(tokens * w.ravel().astype(float) for w in model.weights.values())])
+
+        # Few tasks at a time learn more each than many small ones.
+        own = texts.where(turn == i).select("text").coalesce(2 * spark.sparkContext.defaultParallelism)
+        total, *sums = added_up(map_batches(own, run, fields(SUMMANDS)), 1 + len(shapes))
+        if len(total):
+            model.weights = {name: (w / total[0]).reshape(shape).astype(np.float32)
+                             for (name, shape), w in zip(shapes.items(), sums)}
+    return model
 
 
 SCORED = ("row long, doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double, "
           "rare array<binary>")
 
 
+def alike_in_length(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """Rows in groups of short or of long texts: the model reads texts side by side."""
+    short, long = [], []
+    for batch in small_batches(batches, TEXTS_AT_ONCE):
+        for row in zip(*(c.to_pylist() for c in batch.columns)):
+            (long if len(row[-1] or "") > LONG else short).append(row)
+        if len(short) >= TEXTS_AT_ONCE:
+            yield short
+            short = []
+        if sum(len(row[-1]) for row in long) > LONG_AT_ONCE:
+            yield long
+            long = []
+    yield from filter(None, (short, long))
+
+
 def log_likelihoods(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     n_frequent: int = FREQUENT) -> DataFrame:
     """Score every text with a unigram baseline and with the recurrent model, learned from the others' texts.
@@ -282,36 +332,33 @@ def log_likelihoods(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     training = texts.where(~held_out())
     counts = written(word_counts(training), "word-counts")
-    vocabulary, model = fit(training, counts, n_frequent)
-    shared = df.sparkSession.sparkContext.broadcast((vocabulary, model))
+    vocabulary = vocabulary_of(counts, n_frequent)
+    shared = df.sparkSession.sparkContext.broadcast((vocabulary, fit(training, vocabulary)))
     out = fields(SCORED)
     schema = to_arrow_schema(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, model = shared.value
-        row, count = TaskContext.get().partitionId() << 40, vocabulary.count
-        log_count = {word: float(np.log10(n + SMOOTHING)) for word, n in count.items()}
-        # Inside an open class counts decide; for the closed words the model has it all.
-        open_count = {word: 0.0 if word in vocabulary.closed else value for word, value in log_count.items()}
-        for batch in small_batches(batches, TEXTS_AT_ONCE):
-            texts, units = list(map(words_of, texts_of(batch, "text"))), []
-            rare, base, score = [], [], []
-            for words in texts:
-                own = vocabulary.units(words)
-                units.append(own)
-                rare.append(missing := [w for w in words if w not in log_count])
-                known = [w for w in words if w in log_count] if missing else words
-                base.append(sum(map(log_count.__getitem__, known)))
-                classes = own[own >= CLOSED * INNER] - CLOSED * INNER
-                score.append(sum(map(open_count.__getitem__, known)) - float(vocabulary.open_norm[classes].sum()))
-            n = len(texts)
-            score = np.array(score) + model.score(units) / np.log(10)
-            columns = (np.arange(row, row + n), batch.column(0), batch.column(1), list(map(len, texts)),
-                       [len(w) - len(r) for w, r in zip(texts, rare)], base, score, rare)
-            row += n
+        row = TaskContext.get().partitionId() << 40
+        for group in alike_in_length(batches):
+            ids, held, texts = zip(*group)
+            split = [words_of(text or "") for text in texts]
+            lengths = np.fromiter(map(len, split), np.int64, len(split))
+            starts = np.cumsum(lengths) - lengths
+            words = list(chain.from_iterable(split))
+            numbers, units, others = vocabulary.look_up(words)
+            log_count = vocabulary.log_count[numbers]
+            # Counts decide within open classes; for the words of closed ones the model has it all.
+            in_unit = vocabulary.in_unit[units] + np.where(units < CLOSED * INNER, 0, log_count)
+            rare = np.searchsorted(others, np.append(starts, len(words)))
+            score = np.add.reduceat(in_unit, starts) + model.score(np.split(units, starts[1:])) / np.log(10)
+            columns = (np.arange(row, row + len(group)), ids, held, lengths, lengths - np.diff(rare),
+                       np.add.reduceat(log_count, starts), score)
+            row += len(group)
             yield pa.RecordBatch.from_arrays(
-                [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, schema)],
-                schema=schema)
+                [*(pa.array(c, f.type) for c, f in zip(columns, schema)),
+                 pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array([words[i] for i in others.tolist()], pa.binary()),
+                                          type=schema.field("rare").type)], schema=schema)
 
     scored = written(map_batches(texts.select("doc_id", held_out().alias("held_out"), "text"), run, out), "scored")
     # Counts of words beyond the frequent ones; a word that no training document has counts 0.

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sitepulse.llm.feast import largest_eigenpairs
-from sitepulse.llm.frames import fields, map_batches, small_batches
+from sitepulse.llm.frames import SUMMANDS, added_up, fields, map_batches, small_batches, summands
 from sitepulse.sources.tables import read_table
 
 COMPONENTS = 32
@@ -86,35 +86,18 @@ def moments(vectors: DataFrame) -> Moments | None:
 
 def covariance(vectors: DataFrame, of: Moments, values: Callable[[np.ndarray], np.ndarray], width: int) -> np.ndarray:
     """Covariance of what ``values`` makes of the centred vectors, ``width`` values each."""
-    spark = vectors.sparkSession
-    schema = fields("row int, sums array<double>")
-    arrow = to_arrow_schema(schema)
-    size = len(of.sums)
-
-    def rows(matrix: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(matrix.keys(), pa.int32()),
-                                           pa.array(matrix.values(), arrow.field(1).type)], schema=arrow)
+    spark, size = vectors.sparkSession, len(of.sums)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width))
         for batch in small_batches(batches):
             made = values(of.centred(steps_of(batch.column(1), size)[1]))
             total += made.T @ made
-        yield rows(dict(enumerate(total)))
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for row, sums in zip(batch.column(0).to_pylist(), batch.column(1)):
-                total[row] = total.get(row, 0) + sums.values.to_numpy()
-        yield rows(total)
+        yield summands(total)
 
     # As many partial matrices as the cluster has tasks at a time, however many files there are.
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    parts = map_batches(map_batches(vectors.coalesce(tasks), multiply, schema).repartition("row"), add, schema)
-    out = np.zeros((width, width))
-    for row, sums in parts.collect():  # the matrix, whatever the number of vectors
-        out[row] = sums
+    out = np.array(added_up(map_batches(vectors.coalesce(tasks), multiply, fields(SUMMANDS)), width)).reshape(width, width)
     return (out + out.T) / 2 / of.n
 
 

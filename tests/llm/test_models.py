@@ -69,6 +69,36 @@ def test_unigram_baseline_and_model(spark, docs, no_docs):
     assert recurrent_lm.log_likelihoods(no_docs).collect() == []
 
 
+def test_chances_after_a_state_add_up_to_one():
+    words = [b"w%d" % i for i in range(3000)]
+    counts = [(b"\n", 900), *((w, 3000 - i) for i, w in enumerate(words))]
+    endings = Counter()
+    for word, n in counts:
+        endings[word[-2:]] += n
+    vocabulary = recurrent_lm.Vocabulary(counts, [(e, n, sum(w[-2:] == e for w, _ in counts)) for e, n in endings.items()])
+    model = recurrent_lm.RecurrentModel(vocabulary)
+    numbers, units, others = vocabulary.look_up([w for w, _ in counts])
+    assert not len(others) and len(np.unique(units)) > recurrent_lm.CLOSED * recurrent_lm.INNER
+    model.fit(units[np.random.default_rng(1).integers(0, len(units), 20_000)])
+    state, _ = model.step(np.zeros((1, recurrent_lm.HIDDEN), np.float32), units[:1])
+    every = np.arange(recurrent_lm.CLOSED * recurrent_lm.INNER + recurrent_lm.OPEN)
+    assert abs(np.exp(model.log_likelihood(np.repeat(state, len(every), 0), every)).sum() - 1) < 1e-4
+    in_class = 10 ** (vocabulary.in_unit[units] + vocabulary.log_count[numbers])
+    for unit in np.unique(units[units >= recurrent_lm.CLOSED * recurrent_lm.INNER]):
+        assert 0.99 < in_class[units == unit].sum() <= 1  # the rest is for a word never met
+
+
+def test_held_out_texts_score_above_the_baseline(spark):
+    """Made-up texts in which each word says which two may follow."""
+    draw = random.Random(2)
+    def text():
+        at = draw.randrange(40)
+        return " ".join(f"w{(at := (3 * at + draw.randrange(2)) % 40)}" for _ in range(draw.choice([5, 80, 3000])))
+    table = spark.createDataFrame([(i, text()) for i in range(400)], "doc_id long, text string").repartition(8)
+    scored = recurrent_lm.log_likelihoods(table).where("held_out").agg({"score": "sum", "base_score": "sum"}).first()
+    assert scored["sum(score)"] > 0.6 * scored["sum(base_score)"]
+
+
 def test_slopes_match_finite_differences(monkeypatch):
     for name, value in (("CLOSED", 2), ("INNER", 3), ("OPEN", 2), ("HIDDEN", 4)):
         monkeypatch.setattr(recurrent_lm, name, value)
