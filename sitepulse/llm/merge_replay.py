@@ -42,6 +42,7 @@ class MergeReplay:
             self.token[rank] = token
         self.decimal = list(map(str, range(len(self.token))))
         self.dtype = np.dtype("<u2" if len(self.token) <= 1 << 16 else "<u4")
+        self.packed = [i.to_bytes(self.dtype.itemsize, "little") for i in range(len(self.token))]
         self.of_byte = [self.ranks[bytes([b])] for b in range(256)]
         #: Every pair of tokens whose bytes together are a token, with that token's rank.
         self.pairs = {a << SHIFT | b: rank for token, rank in self.ranks.items() for i in range(1, len(token))
@@ -97,30 +98,39 @@ class MergeReplay:
                 word = []
         return found
 
-    def learn(self, words: Iterable[str]) -> None:
-        """Encode words with the space before them, and keep their ids."""
+    def learn(self, words: Iterable[str]) -> list[str]:
+        """Encode words with the space before them and keep their ids; returns what is too long to be kept for good."""
+        known, packed, long, todo = self.known, self.packed, [], []
         split = {word: PATTERN.findall(word) for word in words}
-        ids = {piece: [rank] if (rank := self.ranks.get(piece.encode("utf-8"))) is not None else None
-               for piece in set(chain.from_iterable(split.values()))}
-        todo = [piece for piece, found in ids.items() if found is None]
+        for piece in set(chain.from_iterable(split.values())).difference(known):
+            rank = self.ranks.get(piece.encode("utf-8"))
+            if rank is None:
+                todo.append(piece)
+            else:
+                known[piece] = packed[rank]
         held, size = [], 0
-        for piece in todo:
+        for i, piece in enumerate(todo, 1):
             held.append(piece)
             size += len(piece)
-            if size >= BYTES_AT_ONCE or piece is todo[-1]:
-                ids.update(zip(held, self.replay([p.encode("utf-8") for p in held])))
+            if size >= BYTES_AT_ONCE or i == len(todo):
+                for new, ids in zip(held, self.replay([p.encode("utf-8") for p in held])):
+                    known[new] = b"".join(map(packed.__getitem__, ids))
                 held, size = [], 0
         for word, pieces in split.items():
-            self.known[word] = np.array([i for p in pieces for i in ids[p]], self.dtype).tobytes()
+            if word not in known:
+                known[word] = b"".join(map(known.__getitem__, pieces))
+            if len(word) > LONGEST_CACHED:
+                long += [word, *(piece for piece in pieces if len(piece) > LONGEST_CACHED)]
+        return long
 
     def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         split = list(map(SPACED_WORD.findall, texts))
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        self.learn(set(chain.from_iterable(split)).difference(self.known))
+        long = self.learn(set(chain.from_iterable(split)).difference(self.known))
         found = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.dtype) for words in split]
-        for word in [word for words in split for word in words if len(word) > LONGEST_CACHED]:
+        for word in long:
             self.known.pop(word, None)
         return found
 

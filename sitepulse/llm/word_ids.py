@@ -19,7 +19,15 @@ WHITE = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 #: A word with the one space before it, or what white space is left over.
 SPACED_WORD = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 WORD = re.compile(f"[^{WHITE}]+")
-PLAIN = re.compile(r" ?[A-Za-z]+")
+#: Letters that lower-case and compose alike everywhere, and signs that never join with them.
+LETTERS, SIGNS = "A-Za-zÀ-ÖØ-öø-įı-ɏ", r"!-&(-/:-@\[-`{-~"
+PLAIN = re.compile(f" ?[{LETTERS}]+")
+#: A word of such letters and signs falls into runs of either; apostrophes and digits have rules of their own.
+MIXED = re.compile(f" ?[{LETTERS}{SIGNS}]+")
+RUN = re.compile(f" ?[{LETTERS}]+| ?[{SIGNS}]+")
+#: Byte-level tokenizers show each byte as a character: itself if it can be seen, else one after U+00FF.
+_SEEN = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+BYTE_SIGNS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_SEEN)))}
 
 CACHED_WORDS = 1_500_000
 LONGEST_CACHED = 48
@@ -37,7 +45,9 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        size = self.tokenizer.get_vocab_size()
+        self.model, self.dtype = self.tokenizer.model, np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.packed = [i.to_bytes(self.dtype.itemsize, "little") for i in range(size)]
         #: Whether white space has no ids of its own and words no space before them.
         self.drops_space = not self.tokenizer.encode("  ", add_special_tokens=False).ids
         self.lowers = bool(self.tokenizer.normalizer) and self.tokenizer.normalizer.normalize_str("A") == "a"
@@ -47,11 +57,14 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         if self.byte_level and PLAIN.fullmatch(word):
-            piece = word.lower() if self.lowers else word.replace(" ", "Ġ")
-            ids = [token.id for token in self.tokenizer.model.tokenize(piece)]
+            word_bytes = (word.lower() if self.lowers else word).encode("utf-8")
+            ids = [token.id for token in self.model.tokenize(word_bytes.decode("latin-1").translate(BYTE_SIGNS))]
+            found = b"".join(map(self.packed.__getitem__, ids))
+        elif self.byte_level and MIXED.fullmatch(word) and len(runs := RUN.findall(word)) > 1:
+            found = b"".join(map(self.__getitem__, runs))  # mostly a known word with a comma or a full stop
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        found = np.array(ids, self.dtype).tobytes()
+            found = b"".join(map(self.packed.__getitem__, ids))
         if len(word) <= LONGEST_CACHED:
             if len(self) >= CACHED_WORDS:
                 self.clear()
