@@ -11,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -108,6 +109,18 @@ def with_columns(df: DataFrame, text_col: str, added: str,
     return map_batches(df.select(*[df[f.name] for f in read]), run, schema)
 
 
+def kept_of(docs: DataFrame, keep: Callable[[DataFrame], DataFrame],
+            known: tuple[str, ...] = ("doc_id", "text", "lang", "source", "n_chars")) -> DataFrame:
+    """The rows of ``docs`` that ``keep`` leaves, as they were.
+
+    ``keep`` may add columns: those of ``docs`` that are not ``known`` have
+    other names meanwhile, so that none is mistaken for an added one.
+    """
+    aside = {name: name if name in known else f"_own{i}" for i, name in enumerate(docs.columns)}
+    left = keep(docs.withColumnsRenamed(aside))
+    return left.select(*[F.col(own).alias(name) for name, own in aside.items()])
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder in the session's checkpoint folder and read it back.
 

@@ -13,7 +13,7 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.llm.frames import documents, with_columns, written
+from sitepulse.llm.frames import documents, kept_of, with_columns, written
 
 SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -64,14 +64,16 @@ def host_rates(measured: DataFrame, host_col: str = "source") -> DataFrame:
     """Failure rate of each host, shrunk towards the mean of all hosts.
 
     The beta prior's mean is the corpus rate; its weight follows from how far
-    the hosts' rates lie apart (method of moments), within fixed limits.
+    the hosts' rates lie apart beyond what chance does with so few documents
+    each (method of moments), within fixed limits.
     """
     hosts = (measured.where(F.col(host_col).isNotNull()).groupBy(F.col(host_col).alias("host"))
              .agg(F.count("*").alias("n_docs"), F.sum(F.col("base_failed").cast("long")).alias("n_failed")))
     rate = F.col("n_failed") / F.col("n_docs")
     spread = hosts.agg(F.sum("n_docs").alias("n"), (F.sum("n_failed") / F.sum("n_docs")).alias("mean"),
-                       F.var_pop(rate).alias("variance")).first()
-    mean, variance = spread["mean"] or 0.0, spread["variance"] or 0.0
+                       F.var_pop(rate).alias("variance"), F.avg(1 / F.col("n_docs")).alias("by_size")).first()
+    mean = spread["mean"] or 0.0
+    variance = (spread["variance"] or 0.0) - mean * (1 - mean) * (spread["by_size"] or 0.0)
     weight = mean * (1 - mean) / variance - 1 if variance > 0 else MAX_WEIGHT
     weight = min(max(weight, MIN_WEIGHT), MAX_WEIGHT)
     return hosts.withColumn("host_rate", (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight))
@@ -99,4 +101,4 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 
 def without_poor_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Corpus stage: drop the documents that the rules or their host's verdict reject."""
-    return with_verdicts(written(with_measures(docs), "quality")).where("kept").select(*docs.columns)
+    return kept_of(docs, lambda rows: with_verdicts(written(with_measures(rows), "quality")).where("kept"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sitepulse.llm.components import components
-from sitepulse.llm.frames import documents, fields, map_batches, with_columns, written
+from sitepulse.llm.frames import documents, fields, kept_of, map_batches, with_columns, written
 
 SEED = 42
 BITS = 64
@@ -220,7 +220,11 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) ->
     their hashes, and of equal rows one stays.
     """
     key = ["id_key", "text_key"]
-    keyed = docs.withColumns({"id_key": F.coalesce("doc_id", F.lit((1 << 63) - 1)), "text_key": F.xxhash64("text")})
-    first = (near_duplicate_groups(keyed, carried=tuple(key)).groupBy("root")
-             .agg(F.min(F.struct(*key)).alias("first")).select("first.*"))
-    return keyed.join(first, key, "left_semi").dropDuplicates(key).select(*docs.columns)
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumns({"id_key": F.coalesce("doc_id", F.lit((1 << 63) - 1)), "text_key": F.xxhash64("text")})
+        first = (near_duplicate_groups(keyed, carried=tuple(key)).groupBy("root")
+                 .agg(F.min(F.struct(*key)).alias("first")).select("first.*"))
+        return keyed.join(first, key, "left_semi").dropDuplicates(key)
+
+    return kept_of(docs, firsts)

@@ -27,7 +27,7 @@ from sitepulse.session import new_run_dir
 BLOCK_BYTES = 4 << 20
 #: ``part`` and ``block`` order the blocks; ``start`` counts the ids before the block in its part.
 BLOCKS = ("part int, block int, start long, n_tokens long, id_bytes int, doc_ids array<long>, "
-                "low_bits int, ends_low binary, ends_high binary, ids binary")
+          "low_bits int, ends_low binary, ends_high binary, ends_samples binary, ids binary")
 
 
 def write_token_file(df: DataFrame, path: str, tokenizer: str, end_id: int = 0,
@@ -51,7 +51,7 @@ def write_token_file(df: DataFrame, path: str, tokenizer: str, end_id: int = 0,
         def closed() -> pa.RecordBatch:
             ends = EliasFano.of(list(accumulate(len(p) // width for p in pieces)), size // width + 1)
             row = (part, block, start, size // width, width, doc_ids, ends.low_bits,
-                   ends.low.tobytes(), ends.high.tobytes(), b"".join(pieces))
+                   ends.low.tobytes(), ends.high.tobytes(), ends.samples.astype("<u4").tobytes(), b"".join(pieces))
             return pa.RecordBatch.from_arrays([pa.array([v], type=f.type) for v, f in zip(row, schema)], schema=schema)
 
         for batch in batches:
@@ -86,8 +86,9 @@ def read_token_file(spark: SparkSession, path: str, ids: bool = True) -> DataFra
         for batch in batches:
             for row in batch.to_pylist():
                 every = np.frombuffer(row["ids"], f"<u{row['id_bytes']}").astype("<u4")
-                n = len(row["doc_ids"])
-                ends = EliasFano(n, row["low_bits"], row["ends_low"], row["ends_high"]).decode()
+                n, samples = len(row["doc_ids"]), np.frombuffer(row["ends_samples"], "<u4")
+                select = EliasFano(n, row["low_bits"], row["ends_low"], row["ends_high"], samples).select
+                ends = np.fromiter(map(select, range(n)), np.int64, n)
                 starts = np.concatenate([[0], ends[:-1]])
                 spans = list(zip(starts.tolist(), ends.tolist()))
                 columns = [row["doc_ids"], starts + before[row["part"]] + row["start"], ends - starts,

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from sitepulse.llm.frames import documents, fields, map_batches, texts_of, with_columns, written
+from sitepulse.llm.frames import documents, fields, kept_of, map_batches, texts_of, with_columns, written
 from sitepulse.sources.tables import read_table
 
 #: Labelled documents that the models are fitted on, at most; chosen by the hash of their ids.
@@ -204,5 +204,5 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Corpus stage: drop the documents predicted to be toxic."""
-    scored = with_toxicity(docs, fit(docs, read_table(spark, base, "labels")))
-    return scored.where("predicted = 0").select(*docs.columns)
+    model = fit(docs, read_table(spark, base, "labels"))
+    return kept_of(docs, lambda rows: with_toxicity(rows, model).where("predicted = 0"))
