@@ -34,7 +34,7 @@ ROUNDS = 2
 FREQUENT = 100_000
 CLOSED, INNER, OPEN = 24, 40, 40
 HIDDEN, WINDOW, LANES = 16, 32, 256
-RATE = 0.01
+RATE, STEEPEST = 0.01, 4.0
 SMOOTHING = 0.1
 #: Stands for the end of a document; no word holds white space.
 END = b"\n"
@@ -160,13 +160,14 @@ class RecurrentModel:
         """
         w, rows = self.weights, np.arange(len(units))
         cls = np.where(units < CLOSED * INNER, units // INNER, units - CLOSED * INNER + CLOSED)
-        outer = states @ w["outer"] + w["outer_bias"]
-        outer -= outer.max(axis=1, keepdims=True)
-        chance = np.exp(outer)
+        outer = states @ w["outer"]
+        outer += w["outer_bias"]
+        chance = np.exp(outer)  # in range, as states are within 1 and the weights within STEEPEST
         total = chance.sum(axis=1)
         found = outer[rows, cls] - np.log(total)
         if slopes is not None:
-            error = chance / total[:, None]
+            error = chance
+            error /= total[:, None]
             error[rows, cls] -= 1
             slopes["outer"], slopes["outer_bias"] = states.T @ error, error.sum(axis=0)
             by_state = error @ w["outer"].T
@@ -176,13 +177,14 @@ class RecurrentModel:
         for c in range(CLOSED):
             own = order[ends[c]:ends[c + 1]]
             if len(own):
-                inner = states[own] @ w["inner"][c] + w["inner_bias"][c]
-                inner -= inner.max(axis=1, keepdims=True)
+                inner = states[own] @ w["inner"][c]
+                inner += w["inner_bias"][c]
                 chance = np.exp(inner)
                 total, word = chance.sum(axis=1), units[own] % INNER
                 found[own] += inner[np.arange(len(own)), word] - np.log(total)
                 if slopes is not None:
-                    error = chance / total[:, None]
+                    error = chance
+                    error /= total[:, None]
                     error[np.arange(len(own)), word] -= 1
                     slopes["inner"][c], slopes["inner_bias"][c] = states[own].T @ error, error.sum(axis=0)
                     by_state[own] += error @ w["inner"][c].T
@@ -215,6 +217,8 @@ class RecurrentModel:
                 first += 0.1 * (slope - first)
                 second += 0.01 * (slope * slope - second)
                 self.weights[name] -= (size * first / (np.sqrt(second) + 1e-6)).astype(np.float32)
+            for name in ("outer", "inner"):
+                np.clip(self.weights[name], -STEEPEST, STEEPEST, out=self.weights[name])
 
     def _back(self, by_state: np.ndarray, kept: list[tuple], slopes: dict) -> None:
         h, w = HIDDEN, self.weights
