@@ -7,7 +7,7 @@ they have been aggregated to a number of rows that depends on time alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -57,3 +57,35 @@ def visitor_retention_from_records(records: DataFrame) -> DataFrame:
     return (users.groupBy("day").agg(F.count_if("visited").alias("visitors"),
                                      F.count_if(F.col("visited") & F.col("day_before")).alias("returning_visitors"))
             .where(F.col("visitors") > 0))
+
+
+def audience_from_records(records: DataFrame) -> DataFrame:
+    """Per day with visits: its visitors, new ones, and those of the 7 and the 30 days that end with it.
+
+    Takes classified records, copies included: they change no set of users.
+    A user is among the week's visitors from a visit's day on, until seven
+    days have passed or the next day with a visit takes over.  So each user adds one at
+    the start of such a span and takes one off behind its end, and running
+    sums over the days give all counts; no visit is repeated for each day of a window.
+    """
+    # A generator, not a filter: Spark would push a filter into the parse and repeat it for every rule.
+    visit_day = F.when(F.col("type_id") == VISIT, F.array(F.struct("day")))
+    users = records.select("user_id", F.inline(visit_day)).distinct()
+    by_day = Window.partitionBy("user_id").orderBy("day")  # one row for each day with a visit
+    spans = users.select("day", F.lag("day").over(by_day).isNull().cast("long").alias("new"),
+                         F.lead("day").over(by_day).alias("following"))
+
+    def change(day: Column, visitors: int, new: Column, week: int, month: int) -> Column:
+        return F.struct(day.alias("day"), F.lit(visitors).alias("visitors"), new.alias("new_visitors"),
+                        F.lit(week).alias("week"), F.lit(month).alias("month"))
+
+    none = F.lit(0).cast("long")
+    changes = spans.select(F.inline(F.array(
+        change(F.col("day"), 1, F.col("new"), 1, 1),
+        change(F.least(F.date_add("day", 7), "following"), 0, none, -1, 0),
+        change(F.least(F.date_add("day", 30), "following"), 0, none, 0, -1))))
+    daily = changes.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("visitors", "new_visitors", "week", "month")])
+    until = Window.orderBy("day")  # one row for each day
+    return (daily.select("day", "visitors", "new_visitors", F.sum("week").over(until).alias("weekly_visitors"),
+                         F.sum("month").over(until).alias("monthly_visitors"))
+            .where(F.col("visitors") > 0))

@@ -229,3 +229,24 @@ def visitor_retention(spark: SparkSession, base: str, tz: str = "UTC") -> DataFr
 def delivery_audit(spark: SparkSession, base: str) -> DataFrame:
     """Missing and repeated offsets per topic and partition of the message bus."""
     return delivery.delivery_audit(read_table(spark, base, SITE_MESSAGES))
+
+
+def audience_report(spark: SparkSession, base: str, tz: str = "UTC") -> DataFrame:
+    """Distinct visitors of each day and of the week and the month that end with it, and new visitors."""
+    return v.audience_from_records(_records(spark, base, tz))
+
+
+def trending_topics(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """The articles and searches of each day whose demand rose most against the day before."""
+    return lb.trending(_valid(spark, base, types=[m.ARTICLE_VIEW, m.SEARCH],
+                              columns=["type_id", "day", "article_id", "search_content"]), n)
+
+
+def search_suggestions(spark: SparkSession, base: str, n: int = 10, longest: int = 20) -> DataFrame:
+    """The most searched terms for each beginning that a visitor may have typed."""
+    return lb.search_suggestions(_valid(spark, base, types=[m.SEARCH], columns=["type_id", "search_content"]), n, longest)
+
+
+def traffic_watch(spark: SparkSession, base: str) -> DataFrame:
+    """Records of each kind that arrived in every hour, next to what is usual at that hour."""
+    return delivery.hourly_traffic(_records(spark, base), read_table(spark, base, SITE_MESSAGES))
