@@ -27,68 +27,78 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sitepulse.llm.components import components
-from sitepulse.llm.frames import documents, fields, map_batches, small_batches, with_columns, written
-from sitepulse.llm.spot_signatures import compare_with_next, parsed, signatures
+from sitepulse.llm.frames import SUMMANDS, added_up, documents, fields, map_batches, small_batches, summands, with_columns, written
+from sitepulse.llm.spot_signatures import compare_with_next, keyed, signatures
 
 #: Similar sets share at least so many of the signatures they are met by (or all, if they are shorter).
 SHARED = 4
-#: Fewer signatures than this have their counts sent to all tasks.
-COUNTED = 1 << 20
+#: Counters of how common signatures are.
+COUNTED = 1 << 16
+#: A length partition spans so many steps in which a set may grow and stay similar.
+CLASS = 6
 #: 64-bit words of a sketch.
 SKETCH = 4
 #: Keeps rounding from losing a pair right at the limit.
 SLACK = 1e-9
 
-MEETING = ["partition", "signature"]
+def _commonness(sets: DataFrame) -> np.ndarray:
+    """How often signatures occur, counted together for all with the same last bits."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTED)
+        for batch in batches:
+            total += np.bincount(batch.column(0).flatten().to_numpy() & COUNTED - 1, minlength=COUNTED)
+        yield summands([total])
 
-def _frequent(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The signatures that make up more than one in ``COUNTED`` of all, rising, and their counts."""
-    total = sets.agg(F.sum(F.size("signatures"))).first()[0] or 0
-    table = (sets.select(F.explode("signatures").alias("signature")).groupBy("signature").count()
-             .where((F.col("count") > 1) & (F.col("count") * COUNTED > total)).toArrow())
-    found, counts = (table.column(i).to_numpy().astype(np.int64) for i in range(2))
-    order = np.argsort(found)
-    # One more, above all signatures, so that a search always ends at an entry.
-    return np.append(found[order], 1 << 40), np.append(counts[order], 0)
+    total, = added_up(map_batches(sets.select("signatures"), count, fields(SUMMANDS)), 1)
+    return total if len(total) else np.zeros(COUNTED)
 
 
 def _meetings(sets: DataFrame, least: float) -> DataFrame:
-    """Where each set can meet similar ones: ``partition, signature, set, n, place, home``.
+    """Where each set can meet similar ones: ``meeting, set, n, place, home``.
 
-    ``place`` counts the rarer signatures of the set.  Sets of the partition
-    itself are at ``home`` there, those of the next one are not.
+    A meeting is a signature in a partition.  ``place`` counts the rarer
+    signatures of the set.  Sets of the partition itself are at ``home`` there,
+    those of the next one, short enough to be like some of them, are not.  Equal
+    sets are left out within a task, but may come from several.
     """
-    out = fields("length_class long, signature int, set long, n int, place int")
+    out = fields("meeting long, set long, n int, place int, home boolean")
     schema = to_arrow_schema(out)
-    counted = sets.sparkSession.sparkContext.broadcast(_frequent(sets))
+    counted = sets.sparkSession.sparkContext.broadcast(_commonness(sets))
+
+    def length_class(n: np.ndarray) -> np.ndarray:
+        return np.floor(np.log(np.maximum(n, 1)) / (-CLASS * log(least - SLACK))).astype(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = counted.value
+        counts, seen = counted.value, set()
         for batch in small_batches(batches):
+            new = [not (s in seen or seen.add(s)) for s in batch.column(0).to_pylist()]
+            batch = batch.filter(pa.array(new, pa.bool_()))
             n = pc.list_value_length(batch.column(1)).to_numpy().astype(np.int64)
             values, row = batch.column(1).flatten().to_numpy(), np.repeat(np.arange(len(n)), n)
-            at = np.searchsorted(known, values)
-            order = np.lexsort((values, np.where(known[at] == values, counts[at], 0), row))
+            order = np.lexsort((values, counts[values & COUNTED - 1], row))
             place = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-            rare = place < (n - np.ceil(least * n - SLACK) + SHARED)[row]
-            row = row[rare]
-            length_class = np.floor(np.log(np.maximum(n, 1)) / -log(least - SLACK))
-            columns = length_class[row].astype(np.int64), values[order][rare], batch.column(0).to_numpy()[row], n[row], place[rare]
-            yield pa.RecordBatch.from_arrays([pa.array(c.astype(f.type.to_pandas_dtype())) for c, f in zip(columns, schema)],
-                                             schema=schema)
+            rare = np.flatnonzero(place < (n - np.ceil(least * n - SLACK) + SHARED)[row])
+            own, lowest = length_class(n), length_class(least * n - SLACK)
+            visits = rare[(lowest < own)[row[rare]]]
+            at, home = np.append(rare, visits), np.arange(len(rare) + len(visits)) < len(rare)
+            of = row[at]
+            meeting = (own[of] - ~home << 32) + values[order][at].view(np.uint32)
+            columns = meeting, batch.column(0).to_numpy()[of], n[of], place[at], home
+            yield pa.RecordBatch.from_arrays([pa.array(c).cast(f.type) for c, f in zip(columns, schema)], schema=schema)
 
-    return (map_batches(sets.select("set", "signatures"), run, out)
-            .withColumn("lower", F.explode(F.array(F.lit(0), F.lit(1))))
-            .select((F.col("length_class") - F.col("lower")).alias("partition"), "signature", "set", "n", "place",
-                    (F.col("lower") == 0).alias("home")))
+    return map_batches(sets.select("set", "signatures"), run, out)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """The ``pairs(a, b)`` of sets whose Jaccard similarity is at least ``least``."""
+    pairs = written(pairs, "spot-pairs")
+    ends = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+    sets = written(sets.join(ends, "set", "left_semi").groupBy("set").agg(F.any_value("signatures").alias("signatures")), "spot-sets")
     first = sets.select(F.col("set").alias("a"), F.col("signatures").alias("of_a"))
     second = sets.select(F.col("set").alias("b"), F.col("signatures").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -120,17 +130,21 @@ def _sketches(sets: DataFrame) -> DataFrame:
 
 def _unsettled_pairs(meetings: DataFrame, groups: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """The pairs ``a, b`` that meet often enough to be similar and are not in one of the ``groups`` yet."""
-    placed = written(meetings.join(groups.withColumnRenamed("node", "set"), "set", "left")
-                     .select(*MEETING, "set", "n", "home", F.coalesce("component", "set").alias("group")), "spot-placed")
-    largest = (placed.groupBy(*MEETING, "group").count().groupBy(*MEETING)
+    placed = written(meetings.select("meeting", "set", "n", "home").distinct()
+                     .join(groups.withColumnRenamed("node", "set"), "set", "left")
+                     .select("meeting", "set", "n", "home", F.coalesce("component", "set").alias("group")), "spot-placed")
+    largest = (placed.groupBy("meeting", "group").count().groupBy("meeting")
                .agg(F.max(F.struct("count", "group")).alias("most"), F.count("*").alias("groups"))
-               .where("groups > 1").select(*MEETING, F.col("most.group").alias("largest")))
-    mixed = written(placed.join(largest, MEETING).join(_sketches(sets), "set"), "spot-mixed")
+               .where("groups > 1").select("meeting", F.col("most.group").alias("largest")))
+    mixed = placed.join(largest, "meeting")
+    met = mixed.select("set").distinct()
+    sketches = _sketches(sets.join(met, "set", "left_semi")).dropDuplicates(["set"])
+    mixed = written(mixed.join(sketches, "set"), "spot-mixed")
     a = mixed.where(F.col("group") != F.col("largest")).alias("a")
     b = mixed.alias("b")
     differ = sum(F.bit_count(F.col(f"a.sketch{i}").bitwiseXOR(F.col(f"b.sketch{i}"))) for i in range(SKETCH))
     longer, shorter = F.greatest("a.n", "b.n"), F.least("a.n", "b.n")
-    return (a.join(b, MEETING)
+    return (a.join(b, "meeting")
             .where((F.col("a.group") != F.col("b.group")) & (F.col("a.home") | F.col("b.home"))
                    & ((F.col("b.group") == F.col("a.largest")) | (F.col("a.set") < F.col("b.set")))
                    & (shorter >= least * longer - SLACK)
@@ -140,23 +154,25 @@ def _unsettled_pairs(meetings: DataFrame, groups: DataFrame, sets: DataFrame, le
             .where(F.col("shared") >= _enough(F.col("n"), least)).select("a", "b"))
 
 
-def _set_groups(docs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """``set, group_id`` for the ``sets(set, signatures)`` of ``docs(doc_id, set)``."""
-    every = _meetings(sets, least)
-    leaders = (every.groupBy(*MEETING).agg(F.min(F.struct("place", "set")).alias("first"), F.count("*").alias("met"))
-               .where("met > 1").select(*MEETING, F.col("first.set").alias("leader")))
-    meetings = written(every.join(leaders, MEETING), "spot-meetings")
+def _document_groups(df: DataFrame, least: float) -> DataFrame:
+    """``doc_id, text_key, group_id`` for each row of ``df(doc_id, text_key, text)``."""
+    marked = with_columns(df, "text", "signatures array<int>", lambda texts: [[signatures(t).view("<i4") for t in texts]])
+    docs = written(marked.select("doc_id", "text_key", F.xxhash64("signatures").alias("set"), "signatures"), "spot-documents")
+    of_meeting = Window.partitionBy("meeting")
+    meetings = written(_meetings(docs, least).withColumns({
+        "leader": F.min(F.struct("place", "set")).over(of_meeting)["set"],
+        "met": F.min("set").over(of_meeting) != F.max("set").over(of_meeting)}).where("met").drop("met", "place"), "spot-meetings")
     led = (meetings.where(F.col("set") != F.col("leader")).groupBy(F.col("set").alias("a"), F.col("leader").alias("b"))
            .agg(F.count("*").alias("shared"), F.max("n").alias("n"))
            .where(F.col("shared") >= _enough(F.col("n"), least)).select("a", "b"))
-    groups = components(_similar(led, sets, least))
-    more = _similar(_unsettled_pairs(meetings.drop("leader", "place"), groups, sets, least), sets, least)
+    groups = components(_similar(led, docs, least))
+    more = _similar(_unsettled_pairs(meetings, groups, docs, least), docs, least)
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     rooted = (docs.groupBy("set").agg(F.min("doc_id").alias("first_id")).join(groups.withColumnRenamed("node", "set"), "set", "left")
               .select("set", "first_id", F.coalesce("component", "set").alias("root")))
     named = rooted.groupBy("root").agg(F.min("first_id").alias("group_id"))
-    return rooted.join(named, "root").select("set", "group_id")
+    return docs.select("doc_id", "text_key", "set").join(rooted.join(named, "root"), "set").select("doc_id", "text_key", "group_id")
 
 
 def similar_documents(df: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -169,11 +185,7 @@ def similar_documents(df: DataFrame, least: float = 0.8, id_col: str = "doc_id",
     are null.  Repeated rows are returned each; other columns are left out.
     Equal sets are recognised by a 64-bit hash.
     """
-    marked = with_columns(df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), "text",
-                          "signatures array<int>", lambda texts: [[signatures(t).view("<i4") for t in texts]])
-    docs = written(marked.select("doc_id", F.xxhash64("signatures").alias("set"), "signatures"), "spot-documents")
-    sets = written(docs.groupBy("set").agg(F.any_value("signatures").alias("signatures")), "spot-sets")
-    return docs.select("doc_id", "set").join(_set_groups(docs, sets, least), "set").select("doc_id", "group_id")
+    return _document_groups(keyed(df, id_col, text_col), least).drop("text_key")
 
 
 def document_fingerprints(spark: SparkSession, base: str, least: float = 0.8) -> DataFrame:
@@ -181,9 +193,6 @@ def document_fingerprints(spark: SparkSession, base: str, least: float = 0.8) ->
 
     ``group_id`` is that of ``similar_documents``.
     """
-    compared = compare_with_next(documents(spark, base))
-    docs = written(compared.withColumn("set", F.xxhash64("fingerprint")), "spot-compared")
-    sets = written(with_columns(docs.groupBy("set").agg(F.any_value("fingerprint").alias("fingerprint")), "fingerprint",
-                                "signatures array<int>", lambda found: [[parsed(f).view("<i4") for f in found]])
-                   .select("set", "signatures"), "spot-sets")
-    return docs.join(_set_groups(docs, sets, least), "set").select(*compared.columns, "group_id")
+    docs = documents(spark, base)
+    groups = _document_groups(keyed(docs), least).where(~F.col("group_id").eqNullSafe(F.col("doc_id"))).distinct()
+    return compare_with_next(docs, groups=written(groups, "spot-named"))

@@ -15,12 +15,12 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from sitepulse.llm.frames import fields, map_batches, texts_of
+from sitepulse.llm.frames import fields, map_batches, small_batches
 
 #: Common words of English, German, French and Spanish.
 COMMON = frozenset("""the a an of and to in is it that for on with as was are by this be at from or not
@@ -30,21 +30,25 @@ el los las del y una por con para se su al lo como más""".encode().split())
 CHAIN = 2
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 MARKS = b".,;:!?\"'()#*$%&|<>"
-#: Words of this length count as common too, so that tables and other languages have spots.
-ALSO_COMMON = 7
+#: Bytes of text that a task packs together for the exchange.
+PACKED = 1 << 26
+#: How hard texts are compressed for it.
+LEVEL = 9
+LEAST_ID = -(1 << 63)
 
 
 def signatures(text: str) -> np.ndarray:
     """The sorted 32-bit hashes of a text's spot signatures.
 
-    The start of a text counts as a common word, so any text with a content
-    word has a signature; one without has none.
+    The start of a text counts as a common word, so any text with a word has a
+    signature.  In a text without common words, such as a table, each word counts as one.
     """
     words = text.encode("utf-8").translate(LOWER, MARKS).split()
     content = [word for word in words if word not in COMMON]
     spots = [i for i, word in enumerate(words) if word in COMMON]
     chains = {b" ".join((words[i], *content[i - k:i - k + CHAIN])) for k, i in enumerate(spots)}
-    chains.update(b" ".join(content[i:i + 1 + CHAIN]) for i, word in enumerate(content) if len(word) == ALSO_COMMON)
+    if not spots:
+        chains = {b" ".join(words[i:i + 1 + CHAIN]) for i in range(len(words))}
     if content:
         chains.add(b" ".join((b"", *content[:CHAIN])))
     return np.unique(np.array([xxhash.xxh32_intdigest(c) for c in chains], "<u4"))
@@ -75,64 +79,110 @@ def likeness(a: np.ndarray, b: np.ndarray, least: float = 0.0) -> float:
 
 
 COMPARED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-            "near_edited double, near_next double")
+            "near_edited double, near_next double, group_id long")
+#: A document (or, without a text, the group of one) in the part of the id range where it is compared.
+PLACED = "part int, borrowed boolean, doc_id long, text_key long, group_id long, text string"
 
 
-def _compared(doc_id: int | None, text: str, own: np.ndarray, following: str, next_own: np.ndarray) -> tuple:
+def _compared(doc_id: int | None, group: int | None, text: str, own: np.ndarray, following: str, next_own: np.ndarray) -> tuple:
     cut = len(text) // 3
     edited = text[:len(text) - cut] + following[:cut]
     changed = signatures(edited)
     return (doc_id, len(text), sha256(edited.encode("utf-8")).hexdigest(), fingerprint(own), fingerprint(changed),
-            likeness(own, changed), likeness(own, next_own))
+            likeness(own, changed), likeness(own, next_own), group)
 
 
-def compare_with_next(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _first_ids(ids: DataFrame) -> np.ndarray:
+    """The highest id in each of about as many ranges of ids as a shuffle has partitions, rising."""
+    parts = int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ids.select(F.coalesce("doc_id", F.lit(LEAST_ID)).alias("id")).repartitionByRange(parts, "id")
+    return np.array(sorted(r[0] for r in ranges.groupBy(F.spark_partition_id()).agg(F.max("id").alias("id")).select("id").collect()),
+                    np.int64)
+
+
+def _packed(rows: DataFrame, firsts: np.ndarray) -> DataFrame:
+    """``part, rows``: the documents of each part of the id range, compressed many at a time.
+
+    The first document of a part follows the last one of the part above, which
+    therefore borrows it.
+    """
+    placed = to_arrow_schema(fields(PLACED))
+
+    def chunks(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        ids = table["doc_id"].fill_null(LEAST_ID).to_numpy()
+        part = np.searchsorted(firsts, ids)
+        lent = np.flatnonzero(firsts[part] == ids)
+        row, target = np.append(np.arange(len(ids)), lent), np.append(part, (part[lent] + 1) % len(firsts))
+        order = np.argsort(target, kind="stable")
+        for found in np.split(order, np.flatnonzero(np.diff(target[order])) + 1):
+            columns = [pa.array(target[found], pa.int32()), pa.array(found >= len(ids)), *table.take(row[found]).columns]
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, placed) as out:
+                out.write_table(pa.Table.from_arrays(columns, schema=placed))
+            yield pa.RecordBatch.from_arrays([pa.array([target[found[0]]], pa.int32()),
+                                              pa.array([zstandard.compress(sink.getvalue(), LEVEL)])], ["part", "rows"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in small_batches(batches):
+            if waiting and sum(b.nbytes for b in waiting) + batch.nbytes > PACKED:
+                yield from chunks(waiting)
+                waiting = []
+            if batch.num_rows:
+                waiting.append(batch)
+        if waiting:
+            yield from chunks(waiting)
+
+    return map_batches(rows.select("doc_id", "text_key", "group_id", "text"), run, fields("part int, rows binary"))
+
+
+def keyed(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, text_key, text``, with the empty text for null and a hash that tells rows with the same id apart."""
+    text = F.coalesce(text_col, F.lit(""))
+    return df.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+
+
+def compare_with_next(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", groups: DataFrame | None = None) -> DataFrame:
     """Fingerprint each text and compare it with an edited version and with the next document.
 
     Documents follow each other in descending id (null ids last, rows with the
-    same id by their text), and the first follows the last.  In the edited text the
+    same id by a hash of their text), and the first follows the last.  In the edited text the
     last third is replaced by as much of the start of the next document.
+
+    ``groups`` (``doc_id, text_key, group_id``) names the groups of documents;
+    ``group_id`` is the document's own id where it names none.  They travel
+    with the texts, so the fingerprints need no exchange of their own.
     """
-    # A fixed number of parts: both readers of the shuffled rows must see the same ones.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-               .repartitionByRange(parts, F.col("doc_id").desc()).sortWithinPartitions(F.col("doc_id").desc(), "text"))
-    out, ends = fields(COMPARED), fields("part int, doc_id long, first_text string, last_text string")
-    out_schema, ends_schema = to_arrow_schema(out), to_arrow_schema(ends)
-
-    def table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-
-    def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each document of a part but the last, which has no next one there."""
-        last = None
+    docs = keyed(df, id_col, text_col)
+    firsts = _first_ids(docs)
+    packed = _packed(docs.withColumn("group_id", F.lit(None).cast("long")), firsts)
+    if groups is not None:
+        packed = packed.unionByName(_packed(groups.withColumn("text", F.lit(None).cast("string")), firsts))
+    out = fields(COMPARED)
+    out_schema = to_arrow_schema(out)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            for rows in batch.column(1):
+                yield from small_batches(pa.ipc.open_stream(zstandard.decompress(rows.as_py())))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = named = None
+        for batch in small_batches(batches):
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), texts_of(batch, "text")):
+            for borrowed, doc_id, key, group, text in zip(*(c.to_pylist() for c in batch.columns[1:])):
+                if text is None:
+                    named = doc_id, key, group
+                    continue
                 own = signatures(text)
                 if last:
                     rows.append(_compared(*last, text, own))
-                last = doc_id, text, own
+                last = None if borrowed else (doc_id, named[2] if named and named[:2] == (doc_id, key) else doc_id, text, own)
             if rows:
-                yield table(rows, out_schema)
-
-    def outer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The first and the last text of a part."""
-        first = last = None
-        for batch in batches:
-            if batch.num_rows:
-                first = batch.column(1)[0].as_py() if first is None else first
-                last = batch.column(0)[-1].as_py(), batch.column(1)[-1].as_py()
-        if last:
-            yield table([(TaskContext.get().partitionId(), last[0], first, last[1])], ends_schema)
-
-    def between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield table([_compared(doc_id, text, signatures(text), following, signatures(following))
-                             for doc_id, text, following in zip(*(c.to_pylist() for c in batch.columns))], out_schema)
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), out_schema)], schema=out_schema)
 
-    by_part = Window.orderBy("part")  # one row for each part
-    following = F.coalesce(F.lead("first_text").over(by_part), F.first("first_text").over(by_part))
-    last = map_batches(ordered, outer, ends).select("doc_id", "last_text", following.alias("first_text"))
-    return map_batches(ordered, within, out).unionByName(map_batches(last.repartition("doc_id"), between, out))
+    # Borrowed documents end their part.
+    placed = (map_batches(packed.repartitionById(max(1, len(firsts)), "part"), unpack, fields(PLACED))
+              .sortWithinPartitions("part", "borrowed", F.col("doc_id").desc_nulls_last(), "text_key", F.col("text").asc_nulls_first()))
+    return map_batches(placed, compare, out)

@@ -176,7 +176,7 @@ def test_few_pairs_of_loosely_alike_copies_are_compared_in_full(spark):
     copies = [sorted({i if draw.random() > 0.2 else draw.getrandbits(30) for i in range(60)}) for _ in range(200)]
     sets = spark.createDataFrame(list(enumerate(copies)), "set long, signatures array<int>")
     none = spark.createDataFrame([], "node long, component long")
-    pairs = spot_groups._unsettled_pairs(spot_groups._meetings(sets, 0.8).drop("place"), none, sets, 0.8)
+    pairs = spot_groups._unsettled_pairs(spot_groups._meetings(sets, 0.8), none, sets, 0.8)
     similar = {(a, b) for b in range(200) for a in range(b)
                if len({*copies[a]} & {*copies[b]}) >= 0.8 * len({*copies[a]} | {*copies[b]})}
     found = {tuple(r) for r in pairs.collect()}
