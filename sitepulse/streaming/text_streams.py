@@ -159,7 +159,14 @@ def record_counts_stream(messages: DataFrame, out_dir: str, checkpoint: str, tri
 
 def console_stream(df: DataFrame, checkpoint: str, trigger: dict, num_rows: int = 20,
                    output_mode: str = "append") -> StreamingQuery:
-    """Print the first ``num_rows`` rows of every micro-batch result."""
-    writer = (df.writeStream.format("console").outputMode(output_mode)
-              .option("numRows", num_rows).option("truncate", "false"))
-    return _start(writer, checkpoint, trigger)
+    """Print the first ``num_rows`` rows of every micro-batch result.
+
+    Each micro-batch is computed whole, but only its first rows reach the
+    driver; Spark's own console sink collects all of them there.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        print(f"{'-' * 43}\nBatch: {batch_id}\n{'-' * 43}")
+        batch.orderBy(F.monotonically_increasing_id()).show(num_rows, truncate=False)
+
+    return _start(df.writeStream.outputMode(output_mode).foreachBatch(process), checkpoint, trigger)
