@@ -12,9 +12,9 @@ it meets others: the set with the fewest rarer signatures, since edits leave
 signatures of their own and an original has none.  Then only sets that meet
 and are not yet in one group are compared, by sketches first: a bit in which two
 sketches differ stands for at least one signature that only one of the sets has,
-so most pairs that merely share a passage are left at once.  Where many copies
-are edited so much that their leader is not like them, comparing sketches still
-takes time with the square of their number.
+so most pairs that merely share a passage are left at once.  Many copies can be
+edited so much that their leader is not like them: where meetings are crowded,
+sets are therefore compared with several more leaders before all pairs are.
 """
 
 from __future__ import annotations
@@ -42,6 +42,11 @@ COUNTED = 1 << 16
 CLASS = 6
 #: 64-bit words of a sketch.
 SKETCH = 4
+#: 64-bit words of the bit map that marks wanted sets.
+MARKED = 1 << 18
+#: A meeting of so many sets is crowded.  There, more leaders are tried before all pairs.
+CROWD = 64
+LEADERS = 32
 #: Keeps rounding from losing a pair right at the limit.
 SLACK = 1e-9
 
@@ -94,11 +99,23 @@ def _meetings(sets: DataFrame, least: float) -> DataFrame:
     return map_batches(sets.select("set", "signatures"), run, out)
 
 
+def _likely(sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``sets`` whose ``set`` is in ``wanted``, and a few others.
+
+    The wanted sets are marked in a bit map of fixed size, so that the others'
+    signatures need not be exchanged.
+    """
+    word, bit = F.shiftright("set", 6).bitwiseAND(MARKED - 1), F.expr("shiftleft(1L, cast(set & 63 as int))")
+    marks = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("marks"))
+    return (sets.withColumns({"word": word, "bit": bit}).join(F.broadcast(marks), "word")
+            .where(F.col("marks").bitwiseAND(F.col("bit")) != 0).select(*sets.columns))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """The ``pairs(a, b)`` of sets whose Jaccard similarity is at least ``least``."""
     pairs = written(pairs, "spot-pairs")
     ends = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-    sets = written(sets.join(ends, "set", "left_semi").groupBy("set").agg(F.any_value("signatures").alias("signatures")), "spot-sets")
+    sets = written(_likely(sets.select("set", "signatures"), ends).groupBy("set").agg(F.any_value("signatures").alias("signatures")), "spot-sets")
     first = sets.select(F.col("set").alias("a"), F.col("signatures").alias("of_a"))
     second = sets.select(F.col("set").alias("b"), F.col("signatures").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -128,20 +145,26 @@ def _sketches(sets: DataFrame) -> DataFrame:
     return map_batches(sets.where(F.size("signatures") > 0).select("set", "signatures"), run, out)
 
 
-def _unsettled_pairs(meetings: DataFrame, groups: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """The pairs ``a, b`` that meet often enough to be similar and are not in one of the ``groups`` yet."""
-    placed = written(meetings.select("meeting", "set", "n", "home").distinct()
-                     .join(groups.withColumnRenamed("node", "set"), "set", "left")
-                     .select("meeting", "set", "n", "home", F.coalesce("component", "set").alias("group")), "spot-placed")
-    largest = (placed.groupBy("meeting", "group").count().groupBy("meeting")
-               .agg(F.max(F.struct("count", "group")).alias("most"), F.count("*").alias("groups"))
-               .where("groups > 1").select("meeting", F.col("most.group").alias("largest")))
-    mixed = placed.join(largest, "meeting")
-    met = mixed.select("set").distinct()
-    sketches = _sketches(sets.join(met, "set", "left_semi")).dropDuplicates(["set"])
-    mixed = written(mixed.join(sketches, "set"), "spot-mixed")
+def _unsettled_pairs(meetings: DataFrame, groups: DataFrame, sets: DataFrame, least: float, leaders: int | None = None) -> DataFrame:
+    """The pairs ``a, b`` that meet often enough to be similar and are not in one of the ``groups`` yet.
+
+    ``meetings`` names no set twice at one.
+    With ``leaders``, only those with one of so many sets of the largest group at each meeting.
+    """
+    of_set, of_meeting = Window.partitionBy("set"), Window.partitionBy("meeting")
+    placed = (meetings.select("meeting", "set", "n", "home")
+              .join(groups.withColumnRenamed("node", "set"), "set", "left")
+              .withColumns({"group": F.coalesce("component", "set"), "meetings": F.count("*").over(of_set)})
+              .where(F.col("meetings") >= _enough(F.col("n"), least)).drop("component", "meetings"))
+    mixed = (placed.withColumn("mixed", F.min("group").over(of_meeting) != F.max("group").over(of_meeting)).where("mixed")
+             .withColumn("size", F.count("*").over(Window.partitionBy("meeting", "group")))
+             .withColumn("largest", F.max(F.struct("size", "group")).over(of_meeting)["group"]).drop("mixed", "size"))
+    if leaders:
+        first = F.row_number().over(Window.partitionBy("meeting", "group").orderBy("set")) <= leaders
+        mixed = mixed.withColumn("first", first).where("first or group != largest")
+    mixed = written(mixed.join(_sketches(sets).dropDuplicates(["set"]), "set"), "spot-mixed")
     a = mixed.where(F.col("group") != F.col("largest")).alias("a")
-    b = mixed.alias("b")
+    b = (mixed.where(F.col("group") == F.col("largest")) if leaders else mixed).alias("b")
     differ = sum(F.bit_count(F.col(f"a.sketch{i}").bitwiseXOR(F.col(f"b.sketch{i}"))) for i in range(SKETCH))
     longer, shorter = F.greatest("a.n", "b.n"), F.least("a.n", "b.n")
     return (a.join(b, "meeting")
@@ -161,13 +184,15 @@ def _document_groups(df: DataFrame, least: float) -> DataFrame:
     of_meeting = Window.partitionBy("meeting")
     meetings = written(_meetings(docs, least).withColumns({
         "leader": F.min(F.struct("place", "set")).over(of_meeting)["set"],
-        "met": F.min("set").over(of_meeting) != F.max("set").over(of_meeting)}).where("met").drop("met", "place"), "spot-meetings")
+        "crowd": F.count("*").over(of_meeting),
+        "met": F.min("set").over(of_meeting) != F.max("set").over(of_meeting)}).where("met").drop("met", "place").distinct(), "spot-meetings")
     led = (meetings.where(F.col("set") != F.col("leader")).groupBy(F.col("set").alias("a"), F.col("leader").alias("b"))
            .agg(F.count("*").alias("shared"), F.max("n").alias("n"))
            .where(F.col("shared") >= _enough(F.col("n"), least)).select("a", "b"))
     groups = components(_similar(led, docs, least))
-    more = _similar(_unsettled_pairs(meetings, groups, docs, least), docs, least)
-    groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+    for some, leaders in (meetings.where(F.col("crowd") >= CROWD), LEADERS), (meetings, None):
+        more = _similar(_unsettled_pairs(some, groups, docs, least, leaders), docs, least)
+        groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     rooted = (docs.groupBy("set").agg(F.min("doc_id").alias("first_id")).join(groups.withColumnRenamed("node", "set"), "set", "left")
               .select("set", "first_id", F.coalesce("component", "set").alias("root")))

@@ -14,13 +14,14 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from sitepulse.llm.frames import fields, map_batches, small_batches
+from sitepulse.llm.frames import TEXTS_AT_ONCE, fields, map_batches, small_batches
 
 #: Common words of English, German, French and Spanish.
 COMMON = frozenset("""the a an of and to in is it that for on with as was are by this be at from or not
@@ -162,14 +163,21 @@ def compare_with_next(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     out = fields(COMPARED)
     out_schema = to_arrow_schema(out)
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in batch.column(1):
-                yield from small_batches(pa.ipc.open_stream(zstandard.decompress(rows.as_py())))
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The documents of a part in their order, borrowed ones last.  A part is about as large as any shuffled partition."""
+        pieces = [pa.ipc.open_stream(zstandard.decompress(rows.as_py())).read_all() for batch in batches for rows in batch.column(1)]
+        if pieces:
+            part = pa.concat_tables(pieces).combine_chunks()
+            pieces.clear()
+            keys = part.drop_columns("text").append_column("named", pc.is_valid(part["text"]))
+            order = pc.sort_indices(keys, [("part", "ascending"), ("borrowed", "ascending"), ("doc_id", "descending"),
+                                           ("text_key", "ascending"), ("named", "ascending")])
+            for i in range(0, len(order), TEXTS_AT_ONCE):
+                yield from part.take(order[i:i + TEXTS_AT_ONCE]).to_batches()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = named = None
-        for batch in small_batches(batches):
+        for batch in unpacked(batches):
             rows = []
             for borrowed, doc_id, key, group, text in zip(*(c.to_pylist() for c in batch.columns[1:])):
                 if text is None:
@@ -182,7 +190,4 @@ def compare_with_next(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), out_schema)], schema=out_schema)
 
-    # Borrowed documents end their part.
-    placed = (map_batches(packed.repartitionById(max(1, len(firsts)), "part"), unpack, fields(PLACED))
-              .sortWithinPartitions("part", "borrowed", F.col("doc_id").desc_nulls_last(), "text_key", F.col("text").asc_nulls_first()))
-    return map_batches(placed, compare, out)
+    return map_batches(packed.repartitionById(max(1, len(firsts)), "part"), compare, out)

@@ -181,3 +181,24 @@ def test_few_pairs_of_loosely_alike_copies_are_compared_in_full(spark):
                if len({*copies[a]} & {*copies[b]}) >= 0.8 * len({*copies[a]} | {*copies[b]})}
     found = {tuple(r) for r in pairs.collect()}
     assert similar <= found and len(found) < 1000
+
+
+def test_leaders_settle_most_pairs_of_a_loosely_alike_family(spark):
+    draw = random.Random(7)
+    copies = [sorted({i if draw.random() > 0.05 else draw.getrandbits(30) for i in range(60)}) for _ in range(200)]
+    sets = spark.createDataFrame(list(enumerate(copies)), "set long, signatures array<int>")
+    joined = spark.createDataFrame([(i, 0) for i in range(1, 40)], "node long, component long")
+    meetings = spot_groups._meetings(sets, 0.8).cache()
+    pairs = spot_groups._unsettled_pairs(meetings, joined, sets, 0.8).count()
+    led = spot_groups._similar(spot_groups._unsettled_pairs(meetings, joined, sets, 0.8, leaders=8), sets, 0.8)
+    led = components(joined.toDF("a", "b").union(led))
+    left = spot_groups._unsettled_pairs(meetings, led, sets, 0.8).count()
+    assert pairs > 2000 and left < pairs / 10, (pairs, left)
+
+
+def test_few_unwanted_sets_are_taken_for_wanted_ones(spark):
+    draw = random.Random(8)
+    ids = [draw.getrandbits(64) - (1 << 63) for _ in range(2000)]
+    sets = spark.createDataFrame([(i,) for i in ids], "set long")
+    found = {r.set for r in spot_groups._likely(sets, spark.createDataFrame([(i,) for i in ids[:50]], "set long")).collect()}
+    assert {*ids[:50]} <= found and len(found) < 60
